@@ -1,0 +1,59 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A ledger has a few very busy accounts (the correspondent account alone
+may take part in a large share of all postings). In a shuffle join every
+row of one key lands in one task. ``hot_keys`` finds the keys whose row
+count exceeds what one task should hold, and ``salted_join`` spreads
+each of them over as many salt buckets as it needs, replicating only
+those keys' dimension rows. Keys below the limit join unchanged.
+Adaptive execution's skew-join split stays on as a second line.
+"""
+
+from __future__ import annotations
+
+import math
+from typing import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+HOT_ROWS_CONF = "spark.ledgerline.hotKeyRows"
+DEFAULT_HOT_ROWS = 2_000_000
+MAX_HOT_KEYS = 1000
+
+
+def hot_key_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
+
+
+def hot_keys(keys: DataFrame, key: str, rows_per_task: int) -> dict:
+    """Keys with more than ``rows_per_task`` rows, mapped to the salt buckets each needs.
+
+    One aggregate with map-side combine; only keys over the limit (the
+    heaviest ``MAX_HOT_KEYS`` of them) reach the driver. Any other key is
+    joined without salt, so the result is exact whatever the cut.
+    """
+    counts = (keys.where(F.col(key).isNotNull()).groupBy(key).count()
+              .where(F.col("count") > rows_per_task)
+              .orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+    return {r[key]: int(math.ceil(r["count"] / rows_per_task)) for r in counts}
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
+                cond: Column, how: str, hot: dict, spread: Sequence[str]) -> DataFrame:
+    """``fact.join(dim, cond, how)`` with the hot keys of ``hot`` spread over salt buckets.
+
+    ``cond`` must contain the key equality. A fact row of a hot key takes
+    a bucket from a hash of its ``spread`` columns; the dimension rows of
+    that key are replicated into every bucket. Works for inner and left
+    joins (each fact row still meets every matching dimension row once).
+    """
+    if not hot:
+        return fact.join(dim, cond, how)
+    buckets = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(n))])
+    n_fact = F.coalesce(buckets[fact[fact_key]], F.lit(1))
+    salted_fact = fact.withColumn("_salt", F.pmod(F.xxhash64(*[fact[c] for c in spread]), n_fact.cast("long")))
+    n_dim = F.coalesce(buckets[dim[dim_key]], F.lit(1))
+    salted_dim = dim.withColumn("_dsalt", F.explode(F.sequence(F.lit(0).cast("long"), (n_dim - 1).cast("long"))))
+    joined = salted_fact.join(salted_dim, cond & (salted_fact["_salt"] == salted_dim["_dsalt"]), how)
+    return joined.drop("_salt", "_dsalt")
