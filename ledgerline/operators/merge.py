@@ -31,7 +31,7 @@ def merge_insert(target: DataFrame, source: DataFrame, on: Sequence[str],
     ``INSERT ... WHERE NOT EXISTS``. The target is unchanged.
     """
     src = source if where is None else source.where(where)
-    tkeys = target.select(*on).where(F.greatest(*[F.col(c).isNull() for c in on]) == F.lit(False)).distinct()
+    tkeys = target.select(*on).dropna(subset=list(on)).distinct()
     fresh = src.join(tkeys, list(on), "left_anti")
     return target.unionByName(fresh.select(*target.columns))
 

@@ -71,7 +71,7 @@ def _explode_periods(df: DataFrame, keep: Column, periods: Sequence[tuple]) -> D
 
 # ------------------------------------------------------------ daily turnover
 def legs_in_local_currency(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
-                           lo=None, hi=None, hot: Optional[dict] = None) -> DataFrame:
+                           lo=None, hi=None, hot: Optional[dict] = None, extra=()) -> DataFrame:
     """Each posting leg with its valid account version and its amount in local currency.
 
     Inner join to the account version (legs without one drop out), left
@@ -86,7 +86,7 @@ def legs_in_local_currency(postings: DataFrame, accounts: DataFrame, rates: Data
     versions = accounts.select(
         F.col("account_rk").alias("v_account_rk"), "account_number",
         F.col("currency_rk").alias("v_currency_rk"),
-        F.col("data_actual_date").alias("v_start"), F.col("data_actual_end_date").alias("v_end"))
+        F.col("data_actual_date").alias("v_start"), F.col("data_actual_end_date").alias("v_end"), *extra)
     rate_iv = rates.select(
         F.col("currency_rk").alias("r_currency_rk"), F.col("reduced_cource").alias("rate"),
         F.col("data_actual_date").alias("r_start"), F.col("data_actual_end_date").alias("r_end"))
@@ -106,7 +106,7 @@ def legs_in_local_currency(postings: DataFrame, accounts: DataFrame, rates: Data
     return with_rate.select(
         "oper_date", "account_rk", "side", "account_number",
         F.col("v_currency_rk").alias("currency_rk"), "rate", "amount",
-        to_local(F.col("amount"), F.col("rate")).alias("local_amount"))
+        to_local(F.col("amount"), F.col("rate")).alias("local_amount"), *extra)
 
 
 def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,

@@ -165,13 +165,11 @@ class Warehouse:
         stored = self.read(layer, name)
         if not slices:
             return stored.limit(0)
-        cond = None
-        for values in slices:
-            term = None
-            for c, v in zip(partition_by, values):
-                t = F.col(c) == F.lit(v)
-                term = t if term is None else term & t
-            cond = term if cond is None else cond | term
+        if len(partition_by) == 1:
+            cond = F.col(partition_by[0]).isin(*[v[0] for v in slices])
+        else:
+            wanted = [F.struct(*[F.lit(x) for x in v]) for v in slices]
+            cond = F.struct(*[F.col(c) for c in partition_by]).isin(*wanted)
         return stored.where(cond)
 
     # ------------------------------------------------------------------- logs
