@@ -191,19 +191,39 @@ def load_all(wh: Warehouse, source: DetailTables) -> DataFrame:
     return logs.where(F.col("action_datetime") >= F.lit(started_at)).orderBy("action_datetime")
 
 
-def reload_delivery(wh: Warehouse, loaded: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Apply one posting delivery on top of the loaded posting table.
-
-    The delivery's own consolidated totals replace its keys; other keys
-    keep their values. Returns the new table (written and audited).
+def apply_deliveries(wh: Warehouse, deliveries: DataFrame, quarantine: str = "ft_posting_f_reload") -> list:
+    """Apply posting deliveries on top of the stored posting table; returns the days touched.
+
+    The deliveries are consolidated by the load rules (the latest delivery
+    winning within them); their keys replace the stored ones. Only the day
+    slices they touch are rewritten, so a late or corrected delivery costs
+    the size of its days, not of the table. Applying the same deliveries
+    again gives the same table.
     """
-    from ..operators.merge import upsert
-
-    own, _ = posting_rows(delivery)
-    merged = upsert(loaded, own, list(POSTING.key))
-    stored = wh.overwrite("ds", POSTING.name, merged, POSTING.partition_by)
+    good, bad = posting_rows(deliveries)
+    wh.quarantine(quarantine, bad, mode="append")
+    days = sorted(r[0] for r in good.select("oper_date").distinct().collect())
+    if not days:
+        return []
+    if wh.exists("ds", POSTING.name):
+        current = wh.read("ds", POSTING.name).where(F.col("oper_date").isin(*days)).select(*POSTING.columns)
+        kept = current.join(good.select(*POSTING.key), list(POSTING.key), "left_anti")
+        merged = kept.unionByName(good.select(*POSTING.columns))
+    else:
+        merged = good.select(*POSTING.columns)
+    wh.replace_slices("ds", POSTING.name, merged, POSTING.partition_by, [(d,) for d in days])
+    return days
+
+
+def reload_delivery(wh: Warehouse, delivery: DataFrame) -> DataFrame:
+    """Load one posting delivery again on top of the loaded posting table, audited.
+
+    Its keys take the delivery's own consolidated totals; other keys keep
+    their values. Returns the whole table afterwards.
+    """
+    apply_deliveries(wh, delivery)
     wh.log_load(POSTING.name, "FINISH", "INFO")
-    return stored.select(*POSTING.columns)
+    return wh.read("ds", POSTING.name).select(*POSTING.columns)
 
 
 def union_all(frames) -> Optional[DataFrame]:
@@ -236,15 +256,9 @@ def run_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_reload_postings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load all posting deliveries, then apply the earliest delivery again on top."""
+    """Load all posting deliveries, then load the earliest delivery again on top."""
     wh = Warehouse.for_source(spark, source_dir)
     raw = read_source(spark, source_dir, POSTING.name)
-    loaded = load_table(wh, POSTING.name, raw)
+    load_table(wh, POSTING.name, raw)
     first_load = raw.agg(F.min("load_id")).first()[0]
-    # Cut the lineage from the table being rewritten: read it back from the stored copy.
-    return reload_delivery(wh, _snapshot(wh, loaded), raw.where(F.col("load_id") == F.lit(first_load)))
-
-
-def _snapshot(wh: Warehouse, df: DataFrame) -> DataFrame:
-    """A stored copy of ``df`` in the warehouse, so a plan can overwrite its own input."""
-    return wh.overwrite("_snapshots", "posting_reload_base", df)
+    return reload_delivery(wh, raw.where(F.col("load_id") == F.lit(first_load)))

@@ -296,7 +296,7 @@ JOIN loaded_accounts a ON a.account_rk = l.account_rk
  AND l.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date
 LEFT JOIN loaded_rates r ON r.currency_rk = a.currency_rk
  AND l.oper_date BETWEEN r.data_actual_date AND r.data_actual_end_date
-WHERE r.currency_rk IS NULL AND a.currency_code NOT IN ('643', '810')"""
+WHERE r.reduced_cource IS NULL AND a.currency_code NOT IN ('643', '810')"""
 
 OVERLAPPING_VERSIONS_SQL = "WITH " + LOADED_TABLES_SQL + """
 SELECT 'account' AS kind, a.account_rk AS rk, a.data_actual_date AS first_start,

@@ -22,7 +22,7 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.load import DetailTables, posting_rows
+from ..plans.load import DetailTables, apply_deliveries as _apply
 from ..plans.marts import TURNOVER_COLUMNS, account_turnover, replace_turnover_days
 from ..specs import POSTING, TURNOVER_MART
 from ..warehouse import Warehouse
@@ -42,23 +42,6 @@ def delivery_stream(spark: SparkSession, landing: str, glob: Optional[str] = Non
     return reader.parquet(landing)
 
 
-def apply_deliveries(wh: Warehouse, batch: DataFrame) -> list:
-    """Upsert a batch of deliveries into the detail posting table; returns the touched days."""
-    good, bad = posting_rows(batch)
-    wh.quarantine("ft_posting_f_stream", bad, mode="append")
-    days = sorted(r[0] for r in good.select("oper_date").distinct().collect())
-    if not days:
-        return []
-    if wh.exists("ds", POSTING.name):
-        current = wh.read("ds", POSTING.name).where(F.col("oper_date").isin(*days)).select(*POSTING.columns)
-        kept = current.join(good.select(*POSTING.key), list(POSTING.key), "left_anti")
-        merged = kept.unionByName(good.select(*POSTING.columns))
-    else:
-        merged = good.select(*POSTING.columns)
-    wh.replace_slices("ds", POSTING.name, merged, POSTING.partition_by, [(d,) for d in days])
-    return days
-
-
 def _log_loads(wh: Warehouse, batch: DataFrame) -> None:
     for _ in batch.select("load_id").distinct().orderBy("load_id").collect():
         wh.log_load(POSTING.name, "FINISH", "INFO")
@@ -68,7 +51,7 @@ def posting_load_stream(spark: SparkSession, landing: str, wh: Warehouse, checkp
                         glob: Optional[str] = None, files_per_batch: Optional[int] = None):
     """Start the streaming posting load; returns the StreamingQuery (trigger: available now)."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_deliveries(wh, batch)
+        _apply(wh, batch, quarantine="ft_posting_f_stream")
         _log_loads(wh, batch)
 
     return (delivery_stream(spark, landing, glob, files_per_batch).writeStream
@@ -82,7 +65,7 @@ def turnover_stream(spark: SparkSession, landing: str, wh: Warehouse, detail: De
     accounts, rates = detail.accounts, detail.rates
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        days = apply_deliveries(wh, batch)
+        days = _apply(wh, batch, quarantine="ft_posting_f_stream")
         if not days:
             return
         postings = wh.read("ds", POSTING.name).where(F.col("oper_date").isin(*days)).select(*POSTING.columns)

@@ -147,9 +147,13 @@ class Warehouse:
         written = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
         table = self._register(layer, name, ordered.schema, partition_by)
         if written:
-            (staged.select(*data_cols, *partition_by).write
-             .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .insertInto(table))
+            mode_key = "spark.sql.sources.partitionOverwriteMode"
+            previous = self.spark.conf.get(mode_key, "static")
+            self.spark.conf.set(mode_key, "dynamic")
+            try:
+                staged.select(*data_cols, *partition_by).write.insertInto(table, overwrite=True)
+            finally:
+                self.spark.conf.set(mode_key, previous)
         empty = [s for s in slices if s not in written]
         if empty:
             empty_view = f"_empty_{hashlib.sha1(table.encode()).hexdigest()[:8]}"
