@@ -64,6 +64,9 @@ def overlapping_intervals(df: DataFrame, key: str, start: str, end: str, kind: s
     """
     iv = df.select(F.col(key).alias("rk"), F.col(start).alias("s"), F.col(end).alias("e")).where(
         F.col("rk").isNotNull() & F.col("s").isNotNull()).distinct()
+    # Only keys with two or more intervals can overlap; most accounts have one version.
+    multi = iv.groupBy("rk").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("rk")
+    iv = iv.join(multi, "rk", "left_semi")
     last_start = iv.agg(F.max("s")).first()[0]
     if last_start is None:
         return df.sparkSession.createDataFrame(

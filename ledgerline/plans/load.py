@@ -154,6 +154,25 @@ class DetailTables:
         return self.loaded("md_ledger_account_s")
 
 
+class StoredDetailTables(DetailTables):
+    """The detail tables as the load jobs stored them in a warehouse.
+
+    Same interface as ``DetailTables``; reads are partition-pruned (the
+    posting table is partitioned by day) and skip re-applying the load
+    rules, which is how marts run once loads are scheduled separately.
+    """
+
+    def __init__(self, wh: Warehouse):
+        super().__init__(wh.spark, wh.root)
+        self.wh = wh
+
+    def raw(self, name: str) -> DataFrame:
+        return self.loaded(name)
+
+    def loaded(self, name: str) -> DataFrame:
+        return self.wh.read("ds", name).select(*ROW_RULES[name][0].columns)
+
+
 # ------------------------------------------------------------------- writes
 def load_table(wh: Warehouse, name: str, raw: DataFrame, audit: bool = True) -> DataFrame:
     """Load one detail table from its delivered rows; returns the stored table.
@@ -185,6 +204,9 @@ def load_all(wh: Warehouse, source: DetailTables) -> DataFrame:
     """
     start = wh.log_load("all", "START", "INFO")
     started_at = start.first()["action_datetime"]
+    for name in LOAD_ORDER:
+        spec = ROW_RULES[name][0]
+        wh.reset("ds", name, spec.schema, spec.partition_by)
     for name in LOAD_ORDER:
         load_table(wh, name, source.raw(name))
     logs = wh.read("logs", "load_logs")

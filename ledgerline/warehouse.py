@@ -103,6 +103,15 @@ class Warehouse:
         self._forget(layer, name)
         return self.read(layer, name)
 
+    def reset(self, layer: str, name: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
+        """Create the table empty with ``schema``, or empty it (before a full reload)."""
+        empty = self.spark.createDataFrame([], schema)
+        w = empty.write.mode("overwrite")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(self.path(layer, name))
+        self._forget(layer, name)
+
     def append(self, layer: str, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(layer, name))
 
