@@ -34,7 +34,7 @@ RAW_POSTING_SCHEMA = ("row_number bigint, load_id bigint, received_at timestamp,
 
 def delivery_stream(spark: SparkSession, landing: str, glob: Optional[str] = None,
                     files_per_batch: Optional[int] = None) -> DataFrame:
-    reader = spark.readStream.schema(RAW_POSTING_SCHEMA)
+    reader = spark.readStream.schema(RAW_POSTING_SCHEMA).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
