@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.order import ordered
 from ..sources.tables import read_source
 
 
 def audit_trail(logs: DataFrame, level: str = "INFO") -> DataFrame:
     """Events whose log_type equals ``level`` exactly, by time, source and action (NULLs last)."""
-    return (logs.where(F.col("log_type") == F.lit(level))
-            .orderBy(F.asc_nulls_last("action_datetime"), F.asc_nulls_last("source"),
-                     F.asc_nulls_last("action")))
+    return ordered(logs.where(F.col("log_type") == F.lit(level)), ["action_datetime", "source", "action"])
 
 
 def failure_summary(logs: DataFrame) -> DataFrame:

@@ -131,6 +131,10 @@ def posting_hot_accounts(raw_postings: DataFrame, lo=None, hi=None) -> dict:
     the loaded legs) with map-side combine; see ``operators.skew``.
     """
     rows = hot_key_rows(raw_postings)
+    # A key appears at most twice per posting row; a table that small has no hot key.
+    # (The count of an unfiltered Parquet scan is answered from file metadata.)
+    if 2 * raw_postings.count() <= rows:
+        return {}
     if lo is not None:
         raw_postings = raw_postings.where(F.col("oper_date").between(F.lit(as_date(lo)), F.lit(as_date(hi))))
     keys = raw_postings.select(F.inline(F.array(
@@ -271,14 +275,14 @@ def replace_turnover_days(wh: Warehouse, turnover: DataFrame, lo, hi) -> DataFra
     """Replace the mart's day slices lo..hi (emptied days included) with ``turnover``."""
     days = [(d,) for d in days_between(lo, hi)]
     stored = wh.replace_slices("dm", TURNOVER_MART.name, turnover.select(*TURNOVER_MART.columns),
-                               TURNOVER_MART.partition_by, days)
+                               TURNOVER_MART.partition_by, days, staged=len(days) > 1)
     return stored.select(*TURNOVER_COLUMNS)
 
 
 def replace_reports(wh: Warehouse, report: DataFrame, periods: Sequence[tuple]) -> DataFrame:
     """Replace the report table's (from_date, to_date) slices with ``report``."""
     stored = wh.replace_slices("dm", REPORT.name, report.select(*REPORT.columns),
-                               REPORT.partition_by, _periods(periods))
+                               REPORT.partition_by, _periods(periods), staged=len(periods) > 1)
     return stored.select(*REPORT_COLUMNS)
 
 
@@ -320,7 +324,7 @@ def run_trial_balance(spark: SparkSession, source_dir: str, period=REPORT_PERIOD
     name_periods = [period]
     if versions == "all":
         return wh.replace_slices("dm", REPORT.name + "_all_versions", report.select(*REPORT.columns),
-                                 REPORT.partition_by, _periods(name_periods)).select(*REPORT_COLUMNS)
+                                 REPORT.partition_by, _periods(name_periods), staged=False).select(*REPORT_COLUMNS)
     return replace_reports(wh, report, name_periods)
 
 
@@ -380,6 +384,5 @@ def run_monthly_series(spark: SparkSession, source_dir: str, first: str = "2017-
 
 def run_f101_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     """The January 2018 report ordered for reading: ledger account, chapter, side, NULLs last."""
-    report = run_trial_balance(spark, source_dir)
-    return report.orderBy(F.asc_nulls_last("ledger_account"), F.asc_nulls_last("chapter"),
-                          F.asc_nulls_last("char_type"))
+    from ..operators.order import ordered
+    return ordered(run_trial_balance(spark, source_dir), ["ledger_account", "chapter", "char_type"])

@@ -135,8 +135,26 @@ class Warehouse:
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         return jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), jpath
 
+    def replace_slice(self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str],
+                      values: tuple) -> None:
+        """Replace one slice with the rows of ``df`` (one static partition overwrite).
+
+        ``df`` must hold only rows of that slice and must not read this table.
+        An empty ``df`` clears the slice.
+        """
+        data_cols = [c for c in df.columns if c not in partition_by]
+        ordered = df.select(*data_cols, *partition_by)
+        table = self._register(layer, name, ordered.schema, partition_by)
+        view = f"_slice_{hashlib.sha1(table.encode()).hexdigest()[:8]}"
+        ordered.select(*data_cols).createOrReplaceTempView(view)
+        spec = ", ".join(f"`{c}` = {_sql_literal(v)}" for c, v in zip(partition_by, values))
+        self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {view}")
+        self.spark.catalog.dropTempView(view)
+        self.spark.catalog.refreshTable(table)
+
     def replace_slices(self, layer: str, name: str, df: DataFrame,
-                       partition_by: Sequence[str], slices: Iterable[tuple]) -> DataFrame:
+                       partition_by: Sequence[str], slices: Iterable[tuple],
+                       staged: bool = True) -> DataFrame:
         """Replace the given slices (tuples of partition values) with the rows of ``df``.
 
         The result is first written to a staging folder of this run, which
@@ -147,6 +165,9 @@ class Warehouse:
         the same table. Returns the stored rows of the requested slices.
         """
         slices = [tuple(s) for s in slices]
+        if not staged and len(slices) == 1:
+            self.replace_slice(layer, name, df, partition_by, slices[0])
+            return self._stored_slices(layer, name, partition_by, slices)
         data_cols = [c for c in df.columns if c not in partition_by]
         ordered = df.select(*data_cols, *partition_by)
         run_id = _dt.datetime.now().strftime("%Y%m%d%H%M%S%f")
@@ -175,7 +196,10 @@ class Warehouse:
         fs, jstaging = self._fs(staging)
         fs.delete(jstaging, True)  # the staging folder was created above, in this run
         self.spark.catalog.refreshTable(table)
-        stored = self.read(layer, name)
+        return self._stored_slices(layer, name, partition_by, slices)
+
+    def _stored_slices(self, layer: str, name: str, partition_by: Sequence[str], slices: list) -> DataFrame:
+        stored = self.spark.table(self.table_name(layer, name))
         if not slices:
             return stored.limit(0)
         if len(partition_by) == 1:
