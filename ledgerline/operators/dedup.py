@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column], latest: bool) -> DataFrame:
     rest = [c for c in df.columns if c not in keys]
-    payload = F.struct(*[F.col(c) for c in rest])
+    payload = "struct(" + ", ".join(f"`{c}`" for c in rest) + ")"
     # Every column takes part in the order after the stated one, so ties pick the same row each run.
-    ordering = F.struct(*order, payload)
-    agg = (F.max_by if latest else F.min_by)(payload, ordering).alias("_row")
-    return df.groupBy(*keys).agg(agg).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+    ordered = df.withColumn("_order", F.struct(*order))
+    fn = "max_by" if latest else "min_by"
+    agg = F.expr(f"{fn}({payload}, struct(_order, {payload}))").alias("_row")
+    return ordered.groupBy(*keys).agg(agg).select(*keys, "_row.*")
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

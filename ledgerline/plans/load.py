@@ -31,20 +31,23 @@ from ..warehouse import Warehouse
 
 
 def violations(df: DataFrame, spec: TableSpec) -> Column:
-    """An array of the rules a row breaks: ``NOT_NULL:<col>`` and ``LENGTH:<col>``."""
-    checks = [F.when(F.col(c).isNull(), F.lit(f"NOT_NULL:{c}")) for c in spec.not_null]
-    checks += [F.when(F.char_length(F.col(c)) > n, F.lit(f"LENGTH:{c}"))
+    """An array of the rules a row breaks: ``NOT_NULL:<col>`` and ``LENGTH:<col>``.
+
+    Built as one SQL expression, so a wide table costs one call to plan.
+    """
+    checks = [f"CASE WHEN `{c}` IS NULL THEN 'NOT_NULL:{c}' END" for c in spec.not_null]
+    checks += [f"CASE WHEN char_length(`{c}`) > {n} THEN 'LENGTH:{c}' END"
                for c, n in spec.max_length.items()]
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return F.expr(f"filter(array({', '.join(checks)}), v -> v IS NOT NULL)")
 
 
 def split_valid(df: DataFrame, spec: TableSpec) -> tuple:
     """(accepted rows, rejects with ``error_code`` and ``error_message``)."""
     marked = df.withColumn("_violations", violations(df, spec))
-    good = marked.where(F.size("_violations") == 0).drop("_violations")
-    bad = (marked.where(F.size("_violations") > 0)
-           .withColumn("error_code", F.element_at("_violations", 1))
-           .withColumn("error_message", F.array_join("_violations", ", "))
+    good = marked.where(F.expr("size(_violations) = 0")).drop("_violations")
+    bad = (marked.where(F.expr("size(_violations) > 0"))
+           .withColumns({"error_code": F.expr("element_at(_violations, 1)"),
+                         "error_message": F.expr("array_join(_violations, ', ')")})
            .drop("_violations"))
     return good, bad
 

@@ -15,7 +15,7 @@ Form 101 (per period, ledger account, chapter and side, in thousands):
   alive in it through the first five digits of the account number; by
   default one pair per account (latest version, then latest chart row);
   ``versions="all"`` keeps every pair, which multiplies amounts of
-  accounts with several pairs, as the original warehouse did;
+  accounts with several pairs (for reconciling with reports built that way);
 * debit/credit: sums of the daily ``*_ths`` over the period;
 * opening: the balance at the month end before the period, at that
   date's rate of the balance's currency, / 1000, rounded to 8 places;
@@ -64,9 +64,7 @@ def _period_array(periods: Sequence[tuple]) -> Column:
 def _explode_periods(df: DataFrame, keep: Column, periods: Sequence[tuple]) -> DataFrame:
     """Each row once per period for which ``keep(p)`` holds, with from_date and to_date."""
     chosen = F.filter(_period_array(periods), keep)
-    return (df.withColumn("_p", F.explode(chosen))
-            .withColumn("from_date", F.col("_p.from_date"))
-            .withColumn("to_date", F.col("_p.to_date")).drop("_p"))
+    return df.select("*", F.inline(chosen))
 
 
 # ------------------------------------------------------------ daily turnover
@@ -178,7 +176,7 @@ def period_turnover(turnover: DataFrame, scope: DataFrame, periods: Sequence[tup
     """Per period and account in scope: sums of the daily ``*_ths`` over the period.
 
     The mart rows are aggregated per (period, account) first, then joined
-    to the scope rows (one per account by default; the reference mode's
+    to the scope rows (one per account by default; the all-versions mode's
     several pairs per account multiply the sums, as it did).
     """
     per_period = _explode_periods(
@@ -223,15 +221,12 @@ def form101(scope: DataFrame, turnover: DataFrame, opening: DataFrame) -> DataFr
     """Roll each account forward and sum the measures per ledger account, chapter and side."""
     key = ["from_date", "to_date", "account_rk"]
     acc = (scope.join(turnover, key, "left").join(opening, key, "left")
-           .withColumn("bal_in", F.coalesce("bal_in", zero()))
-           .withColumn("deb_amt", F.coalesce("deb_amt", zero()))
-           .withColumn("cre_amt", F.coalesce("cre_amt", zero())))
+           .withColumns({m: F.coalesce(m, zero()) for m in ("bal_in", "deb_amt", "cre_amt")}))
     side = F.col("char_type")
-    acc = acc.withColumn(
-        "bal_out",
+    acc = acc.withColumns({"bal_out": (
         F.when(side == "A", F.col("bal_in") + F.col("deb_amt") - F.col("cre_amt"))
         .when(side == "P", F.col("bal_in") - F.col("deb_amt") + F.col("cre_amt"))
-        .otherwise(zero()))
+        .otherwise(zero()))})
     local = is_local(F.col("currency_code"))
     foreign = ~is_local(F.col("currency_code"))
     aggs = []
