@@ -195,3 +195,46 @@ def run_late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_balance_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     d = DetailTables(spark, source_dir)
     return balance_reconciliation(d.postings, d.balances, d.accounts, _hot(spark, d))
+
+
+def report_invariants(report: DataFrame) -> DataFrame:
+    """Per report row: do the totals equal local + foreign, and does closing equal the
+    opening rolled forward by the row's side (A: + debit - credit, P: - debit + credit,
+    any other side: 0), for each of local, foreign and total?"""
+    parts = ("rub", "curr", "total")
+    totals = [F.col(f"{m}_total") == F.col(f"{m}_rub") + F.col(f"{m}_curr")
+              for m in ("bal_in", "deb_amt", "cre_amt", "bal_out")]
+    side = F.col("char_type")
+
+    def rolled(p):
+        bal_in, deb, cre, out = (F.col(f"{m}_{p}") for m in ("bal_in", "deb_amt", "cre_amt", "bal_out"))
+        return (F.when(side == "A", out == bal_in + deb - cre)
+                .when(side == "P", out == bal_in - deb + cre)
+                .otherwise(out == 0))
+
+    def all_of(cs):
+        out = cs[0]
+        for c in cs[1:]:
+            out = out & c
+        return out
+
+    return report.select("from_date", "to_date", "ledger_account", "chapter", "char_type",
+                         all_of(totals).alias("totals_ok"), all_of([rolled(p) for p in parts]).alias("roll_forward_ok"))
+
+
+def posting_rejects(raw: DataFrame) -> DataFrame:
+    """Delivered posting rows the load rejects, with the first broken rule and all of them."""
+    from .load import split_valid
+    from ..specs import POSTING as spec
+    _, bad = split_valid(raw, spec)
+    return bad.select("load_id", "row_number", "oper_date", "credit_account_rk", "debet_account_rk",
+                      "error_code", "error_message")
+
+
+def run_f101_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
+    from .marts import REPORT_PERIOD, trial_balance
+    return report_invariants(trial_balance(DetailTables(spark, source_dir), [REPORT_PERIOD]))
+
+
+def run_posting_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return posting_rejects(read_source(spark, source_dir, "ft_posting_f"))

@@ -188,7 +188,7 @@ def load_table(wh: Warehouse, name: str, raw: DataFrame, audit: bool = True) ->
     spec, rule = ROW_RULES[name]
     try:
         good, bad = rule(raw)
-        stored = wh.overwrite("ds", name, good, spec.partition_by)
+        stored = wh.overwrite("ds", name, good, spec.partition_by, spec.key)
         wh.quarantine(name, bad)
     except Exception:
         if audit:
@@ -236,7 +236,8 @@ def apply_deliveries(wh: Warehouse, deliveries: DataFrame, quarantine: str = "ft
         merged = kept.unionByName(good.select(*POSTING.columns))
     else:
         merged = good.select(*POSTING.columns)
-    wh.replace_slices("ds", POSTING.name, merged, POSTING.partition_by, [(d,) for d in days])
+    wh.replace_slices("ds", POSTING.name, merged, POSTING.partition_by, [(d,) for d in days],
+                      cluster_by=POSTING.key)
     return days
 
 

@@ -69,14 +69,17 @@ def _explode_periods(df: DataFrame, keep: Column, periods: Sequence[tuple]) -> D
 
 # ------------------------------------------------------------ daily turnover
 def legs_in_local_currency(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
-                           lo=None, hi=None, hot: Optional[dict] = None, extra=()) -> DataFrame:
+                           lo=None, hi=None, hot: Optional[dict] = None, extra=(),
+                           rate_open_end: Optional[str] = None) -> DataFrame:
     """Each posting leg with its valid account version and its amount in local currency.
 
     Inner join to the account version (legs without one drop out), left
     join to the rate interval of the version's currency; ``local_amount``
     is exact (decimal(33,10)). Overlapping versions or rates give a row
     per match. With ``lo``/``hi`` only postings of those days are read,
-    and only versions and rates overlapping them take part.
+    and only versions and rates overlapping them take part. A rate interval
+    with a NULL end holds no day unless ``rate_open_end`` names the date to
+    read it as (opt-in; the default keeps such intervals unmatched).
     """
     if lo is not None:
         postings = postings.where(F.col("oper_date").between(F.lit(as_date(lo)), F.lit(as_date(hi))))
@@ -91,7 +94,8 @@ def legs_in_local_currency(postings: DataFrame, accounts: DataFrame, rates: Data
     if lo is not None:
         lo_d, hi_d = F.lit(as_date(lo)), F.lit(as_date(hi))
         versions = versions.where((F.col("v_start") <= hi_d) & (F.col("v_end") >= lo_d))
-        rate_iv = rate_iv.where((F.col("r_start") <= hi_d) & (F.col("r_end") >= lo_d))
+        r_end = F.col("r_end") if rate_open_end is None else F.coalesce("r_end", F.lit(rate_open_end).cast("date"))
+        rate_iv = rate_iv.where((F.col("r_start") <= hi_d) & (r_end >= lo_d))
     cond = (legs["account_rk"] == versions["v_account_rk"]) & holds(
         legs["oper_date"], versions["v_start"], versions["v_end"])
     with_version = salted_join(legs, versions, "account_rk", "v_account_rk", cond, "inner",
@@ -99,7 +103,7 @@ def legs_in_local_currency(postings: DataFrame, accounts: DataFrame, rates: Data
     with_rate = with_version.join(
         rate_iv,
         (with_version["v_currency_rk"] == rate_iv["r_currency_rk"])
-        & holds(with_version["oper_date"], rate_iv["r_start"], rate_iv["r_end"]),
+        & holds(with_version["oper_date"], rate_iv["r_start"], rate_iv["r_end"], rate_open_end),
         "left")
     return with_rate.select(
         "oper_date", "account_rk", "side", "account_number",
@@ -108,9 +112,10 @@ def legs_in_local_currency(postings: DataFrame, accounts: DataFrame, rates: Data
 
 
 def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
-                     lo=None, hi=None, hot: Optional[dict] = None) -> DataFrame:
+                     lo=None, hi=None, hot: Optional[dict] = None,
+                     rate_open_end: Optional[str] = None) -> DataFrame:
     """The daily turnover mart rows, optionally for the days [lo, hi] only."""
-    legs = legs_in_local_currency(postings, accounts, rates, lo, hi, hot)
+    legs = legs_in_local_currency(postings, accounts, rates, lo, hi, hot, rate_open_end=rate_open_end)
     debit = F.sum(F.when(F.col("side") == "D", F.col("local_amount")))
     credit = F.sum(F.when(F.col("side") == "C", F.col("local_amount")))
     sums = (legs.groupBy("oper_date", "account_rk", "account_number")
@@ -193,7 +198,7 @@ def period_turnover(turnover: DataFrame, scope: DataFrame, periods: Sequence[tup
 
 
 def opening_balances(balances: DataFrame, rates: DataFrame, scope: DataFrame,
-                     periods: Sequence[tuple]) -> DataFrame:
+                     periods: Sequence[tuple], rate_open_end: Optional[str] = None) -> DataFrame:
     """Per period and account in scope: balance at the previous month end, in thousands.
 
     Converted at the rate of the balance row's own currency holding that
@@ -212,7 +217,7 @@ def opening_balances(balances: DataFrame, rates: DataFrame, scope: DataFrame,
         F.col("data_actual_date").alias("r_start"), F.col("data_actual_end_date").alias("r_end"))
     with_rate = in_scope.join(
         rate_iv, (in_scope["currency_rk"] == rate_iv["r_currency_rk"])
-        & holds(in_scope["on_date"], rate_iv["r_start"], rate_iv["r_end"]), "left")
+        & holds(in_scope["on_date"], rate_iv["r_start"], rate_iv["r_end"], rate_open_end), "left")
     return with_rate.select("from_date", "to_date", "account_rk",
                             thousands(to_local(F.col("balance_out"), F.col("rate"))).alias("bal_in"))
 
@@ -242,22 +247,25 @@ def form101(scope: DataFrame, turnover: DataFrame, opening: DataFrame) -> DataFr
 
 
 def trial_balance(detail: DetailTables, periods: Sequence[tuple], versions: str = "latest",
-                  turnover: Optional[DataFrame] = None, hot: Optional[dict] = None) -> DataFrame:
+                  turnover: Optional[DataFrame] = None, hot: Optional[dict] = None,
+                  open_ended_rates: bool = False) -> DataFrame:
     """Form 101 rows for each (from_date, to_date) in ``periods``, as one plan.
 
     ``turnover`` is the daily mart covering the periods; when omitted it
-    is computed for just the periods' days.
+    is computed for just the periods' days. ``open_ended_rates`` reads a
+    rate interval with a NULL end as open (valid up to 2050-12-31).
     """
+    rate_open_end = OPEN_END if open_ended_rates else None
     periods = _periods(periods)
     lo, hi = min(a for a, _ in periods), max(b for _, b in periods)
     accounts, rates = detail.accounts, detail.rates
     if turnover is None:
-        turnover = account_turnover(detail.postings, accounts, rates, lo, hi, hot)
+        turnover = account_turnover(detail.postings, accounts, rates, lo, hi, hot, rate_open_end)
     else:
         turnover = turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
     scope = accounts_in_periods(accounts, detail.ledger, periods, versions)
     moves = period_turnover(turnover, scope, periods)
-    opening = opening_balances(detail.balances, rates, scope, periods)
+    opening = opening_balances(detail.balances, rates, scope, periods, rate_open_end)
     return form101(scope, moves, opening).select(*REPORT_COLUMNS)
 
 
@@ -270,7 +278,8 @@ def replace_turnover_days(wh: Warehouse, turnover: DataFrame, lo, hi) -> DataFra
     """Replace the mart's day slices lo..hi (emptied days included) with ``turnover``."""
     days = [(d,) for d in days_between(lo, hi)]
     stored = wh.replace_slices("dm", TURNOVER_MART.name, turnover.select(*TURNOVER_MART.columns),
-                               TURNOVER_MART.partition_by, days, staged=len(days) > 1)
+                               TURNOVER_MART.partition_by, days, staged=len(days) > 1,
+                               cluster_by=TURNOVER_MART.key)
     return stored.select(*TURNOVER_COLUMNS)
 
 
@@ -287,7 +296,7 @@ def run_account_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.for_source(spark, source_dir)
     mart = account_turnover(detail.postings, detail.accounts, detail.rates, hot=_hot(spark, detail))
     return wh.overwrite("dm", TURNOVER_MART.name, mart.select(*TURNOVER_MART.columns),
-                        TURNOVER_MART.partition_by).select(*TURNOVER_COLUMNS)
+                        TURNOVER_MART.partition_by, TURNOVER_MART.key).select(*TURNOVER_COLUMNS)
 
 
 def run_legs_in_local_currency(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 check and report jobs. See ``sql_checks`` for how they are used."""
 
 from ..specs import BALANCE_FILE, POSTING_FILE, RATE_FILE, REPORT_MEASURES
-from .sql_checks import LOADED_TABLES_SQL, TURNOVER_CTES_SQL, _measure_sql
+from .sql_checks import LOADED_TABLES_SQL, TRIAL_BALANCE_F101_SQL, TURNOVER_CTES_SQL, _measure_sql
 
 _POSTING_KEYS_NOT_NULL = ("oper_date IS NOT NULL AND credit_account_rk IS NOT NULL "
                           "AND debet_account_rk IS NOT NULL")
@@ -470,3 +470,26 @@ c AS (SELECT *, COALESCE(n = 17 AND from_date IS NOT NULL AND to_date IS NOT NUL
                          AND {' AND '.join(f'{m} IS NOT NULL' for m in REPORT_MEASURES)}, false) AS ok FROM t)
 SELECT file_name, {', '.join(_REPORT_FIELDS)} FROM c
 WHERE file_name IN (SELECT file_name FROM c GROUP BY file_name HAVING bool_and(ok))"""
+
+F101_INVARIANTS_SQL = TRIAL_BALANCE_F101_SQL.replace("SELECT * FROM report", """
+SELECT from_date, to_date, ledger_account, chapter, char_type,
+       bal_in_total = bal_in_rub + bal_in_curr AND deb_amt_total = deb_amt_rub + deb_amt_curr
+         AND cre_amt_total = cre_amt_rub + cre_amt_curr AND bal_out_total = bal_out_rub + bal_out_curr AS totals_ok,
+       CASE WHEN char_type = 'A' THEN bal_out_rub = bal_in_rub + deb_amt_rub - cre_amt_rub
+                 AND bal_out_curr = bal_in_curr + deb_amt_curr - cre_amt_curr
+                 AND bal_out_total = bal_in_total + deb_amt_total - cre_amt_total
+            WHEN char_type = 'P' THEN bal_out_rub = bal_in_rub - deb_amt_rub + cre_amt_rub
+                 AND bal_out_curr = bal_in_curr - deb_amt_curr + cre_amt_curr
+                 AND bal_out_total = bal_in_total - deb_amt_total + cre_amt_total
+            ELSE bal_out_rub = 0 AND bal_out_curr = 0 AND bal_out_total = 0 END AS roll_forward_ok
+FROM report""")
+
+POSTING_LOAD_REJECTS_SQL = """
+SELECT load_id, row_number, oper_date, credit_account_rk, debet_account_rk,
+       list_extract(rules, 1) AS error_code, array_to_string(rules, ', ') AS error_message
+FROM (SELECT *, list_filter([CASE WHEN oper_date IS NULL THEN 'NOT_NULL:oper_date' END,
+                             CASE WHEN credit_account_rk IS NULL THEN 'NOT_NULL:credit_account_rk' END,
+                             CASE WHEN debet_account_rk IS NULL THEN 'NOT_NULL:debet_account_rk' END],
+                            lambda x: x IS NOT NULL) AS rules
+      FROM ft_posting_f) t
+WHERE len(rules) > 0"""

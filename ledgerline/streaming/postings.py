@@ -80,7 +80,7 @@ def turnover_stream(spark: SparkSession, landing: str, wh: Warehouse, detail: De
 
 def replace_turnover_days_list(wh: Warehouse, rows: DataFrame, days: list) -> DataFrame:
     return wh.replace_slices("dm", TURNOVER_MART.name, rows.select(*TURNOVER_MART.columns),
-                             TURNOVER_MART.partition_by, [(d,) for d in days])
+                             TURNOVER_MART.partition_by, [(d,) for d in days], cluster_by=TURNOVER_MART.key)
 
 
 def late_arrival_counts(stream: DataFrame, days: int = 7) -> DataFrame:

@@ -90,12 +90,23 @@ class Warehouse:
         return self.spark.read.parquet(self.path(layer, name))
 
     # ----------------------------------------------------------------- writes
+    @staticmethod
+    def _clustered(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
+        """Range-partition by (slice columns, cluster columns) and sort within tasks.
+
+        A large slice spreads over several tasks and small slices share one,
+        so write tasks stay even; files come out sorted, which keeps Parquet
+        row-group statistics selective.
+        """
+        cols = [*partition_by, *[c for c in cluster_by if c not in partition_by]]
+        return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+
     def overwrite(self, layer: str, name: str, df: DataFrame,
-                  partition_by: Sequence[str] = ()) -> DataFrame:
+                  partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
         """Replace the whole table with ``df`` and return the table as stored."""
         writer = df
         if partition_by:
-            writer = df.repartition(*partition_by)
+            writer = self._clustered(df, partition_by, cluster_by)
         w = writer.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -154,7 +165,7 @@ class Warehouse:
 
     def replace_slices(self, layer: str, name: str, df: DataFrame,
                        partition_by: Sequence[str], slices: Iterable[tuple],
-                       staged: bool = True) -> DataFrame:
+                       staged: bool = True, cluster_by: Sequence[str] = ()) -> DataFrame:
         """Replace the given slices (tuples of partition values) with the rows of ``df``.
 
         The result is first written to a staging folder of this run, which
@@ -172,7 +183,8 @@ class Warehouse:
         ordered = df.select(*data_cols, *partition_by)
         run_id = _dt.datetime.now().strftime("%Y%m%d%H%M%S%f")
         staging = f"{self.root}/_staging/{layer}/{name}/{run_id}"
-        ordered.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+        (self._clustered(ordered, partition_by, cluster_by).write.mode("overwrite")
+         .partitionBy(*partition_by).parquet(staging))
         staged = self.spark.read.schema(ordered.schema).parquet(staging)
         written = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
         table = self._register(layer, name, ordered.schema, partition_by)

@@ -153,3 +153,18 @@ def test_monthly_series_equals_single_months(spark, scratch):
     together = sorted(map(tuple, marts.trial_balance(detail, months).collect()), key=repr)
     apart = sorted((tuple(r) for m in months for r in marts.trial_balance(detail, [m]).collect()), key=repr)
     assert together == apart
+
+
+def test_open_ended_rates_opt_in(spark, scratch):
+    folder = write_source(spark, scratch)
+    rows = marts.trial_balance(DetailTables(spark, folder), [PERIOD], open_ended_rates=True).collect()
+    p = {(r.ledger_account, r.char_type): r for r in rows}[("30220", "P")]
+    assert (p.bal_in_curr, p.deb_amt_curr, p.cre_amt_curr, p.bal_out_curr) == (
+        D("13.6"), D("1.156"), D("0"), D("12.444"))
+
+
+def test_report_invariants_hold(spark, scratch):
+    from ledgerline.plans.checks import report_invariants
+    folder = write_source(spark, scratch)
+    rows = report_invariants(marts.trial_balance(DetailTables(spark, folder), [PERIOD])).collect()
+    assert rows and all(r.totals_ok and r.roll_forward_ok for r in rows)
