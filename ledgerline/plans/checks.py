@@ -16,8 +16,6 @@ from ..specs import POSTING
 from .load import DetailTables
 from .marts import _hot, account_turnover, legs_in_local_currency
 
-FAR_FUTURE = "9999-12-31"
-
 
 def daily_gap(turnover: DataFrame) -> DataFrame:
     """Per day: total local debit and credit turnover (0 if none) and their difference."""
@@ -107,7 +105,8 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
     keys = list(POSTING.key)
     good = raw.where(F.col("oper_date").isNotNull() & F.col("credit_account_rk").isNotNull()
                      & F.col("debet_account_rk").isNotNull())
-    whole = good.groupBy(*good.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # One shuffle on the key serves both aggregations (whole rows nest inside keys).
+    whole = good.repartition(*keys).groupBy(*good.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = whole.groupBy(*keys).agg(
         F.sum("_n").alias("rows"), F.count_distinct("load_id").alias("loads"),
         F.count(F.lit(1)).alias("_distinct"))

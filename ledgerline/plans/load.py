@@ -125,12 +125,19 @@ class DetailTables:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._raw: dict = {}
+        self._loaded: dict = {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, name)
+        """The delivered rows of ``name`` (one plan per instance; DataFrames are immutable)."""
+        if name not in self._raw:
+            self._raw[name] = read_source(self.spark, self.source_dir, name)
+        return self._raw[name]
 
     def loaded(self, name: str) -> DataFrame:
-        return ROW_RULES[name][1](self.raw(name))[0]
+        if name not in self._loaded:
+            self._loaded[name] = ROW_RULES[name][1](self.raw(name))[0]
+        return self._loaded[name]
 
     @property
     def postings(self) -> DataFrame:
@@ -173,7 +180,9 @@ class StoredDetailTables(DetailTables):
         return self.loaded(name)
 
     def loaded(self, name: str) -> DataFrame:
-        return self.wh.read("ds", name).select(*ROW_RULES[name][0].columns)
+        if name not in self._loaded:
+            self._loaded[name] = self.wh.read("ds", name).select(*ROW_RULES[name][0].columns)
+        return self._loaded[name]
 
 
 # ------------------------------------------------------------------- writes

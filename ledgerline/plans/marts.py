@@ -29,7 +29,6 @@ monthly reports is one Spark job rather than a loop of jobs.
 
 from __future__ import annotations
 
-import datetime as _dt
 from typing import Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +41,7 @@ from ..operators.dedup import keep_latest
 from ..operators.legs import posting_legs
 from ..operators.skew import hot_key_rows, hot_keys, salted_join
 from ..operators.temporal import holds
-from ..specs import MART, OPEN_END, REPORT, REPORT_COLUMNS, REPORT_MEASURES, TURNOVER_MART
+from ..specs import MART, OPEN_END, REPORT, REPORT_COLUMNS, TURNOVER_MART
 from ..warehouse import Warehouse
 from .load import DetailTables
 

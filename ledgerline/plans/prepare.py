@@ -4,7 +4,6 @@ and rendering text feeds. All are native column expressions."""
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -33,7 +33,8 @@ def ledger_correspondence(postings: DataFrame, accounts: DataFrame, hot: dict) -
     matched = salted_join(legs, versions, "account_rk", "v_account_rk", cond, "inner", hot,
                           spread=["oper_date", "credit_account_rk", "debet_account_rk", "side"])
     key = ["oper_date", "credit_account_rk", "debet_account_rk"]
-    per_leg = (matched.groupBy(*key, "side")
+    # One shuffle on the posting key serves the per-leg and the per-posting aggregation.
+    per_leg = (matched.repartition(*key).groupBy(*key, "side")
                .agg(F.max_by(ledger_code(F.col("account_number")), F.col("v_start")).alias("ledger"),
                     F.max("amount").alias("amount")))
     per_posting = per_leg.groupBy(*key).agg(

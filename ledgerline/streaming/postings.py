@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.load import DetailTables, apply_deliveries as _apply
-from ..plans.marts import TURNOVER_COLUMNS, account_turnover, replace_turnover_days
+from ..plans.marts import TURNOVER_COLUMNS, account_turnover
 from ..specs import POSTING, TURNOVER_MART
 from ..warehouse import Warehouse
 
