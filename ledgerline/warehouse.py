@@ -26,14 +26,14 @@ from pyspark.sql import types as T
 from .session import warehouse_root
 
 LOAD_LOG_SCHEMA = T.StructType([
-    T.StructField("action_datetime", T.TimestampType()),
+    T.StructField("action_datetime", T.TimestampNTZType()),
     T.StructField("source", T.StringType()),
     T.StructField("action", T.StringType()),
     T.StructField("log_type", T.StringType()),
 ])
 
 IO_LOG_SCHEMA = T.StructType([
-    T.StructField("action_datetime", T.TimestampType()),
+    T.StructField("action_datetime", T.TimestampNTZType()),
     T.StructField("process", T.StringType()),
     T.StructField("source", T.StringType()),
     T.StructField("action", T.StringType()),
@@ -132,7 +132,7 @@ class Warehouse:
     def _register(self, layer: str, name: str, schema: T.StructType,
                   partition_by: Sequence[str]) -> str:
         table = self.table_name(layer, name)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         parts = ", ".join(f"`{p}`" for p in partition_by)
         self.spark.sql(
