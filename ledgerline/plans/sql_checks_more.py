@@ -493,3 +493,12 @@ FROM (SELECT *, list_filter([CASE WHEN oper_date IS NULL THEN 'NOT_NULL:oper_dat
                             lambda x: x IS NOT NULL) AS rules
       FROM ft_posting_f) t
 WHERE len(rules) > 0"""
+
+
+STREAMING_REPORT_REFRESH_SQL = MONTHLY_F101_SERIES_SQL.replace(
+    "FROM per_account GROUP BY from_date, to_date, ledger_account, chapter, char_type",
+    "FROM per_account WHERE from_date IN (SELECT DISTINCT CAST(date_trunc('month', oper_date) AS DATE) "
+    "FROM loaded_postings) GROUP BY from_date, to_date, ledger_account, chapter, char_type").replace(
+    "generate_series(DATE '2017-01-01', DATE '2019-12-01', INTERVAL 1 MONTH)",
+    "generate_series((SELECT CAST(date_trunc('month', MIN(oper_date)) AS DATE) FROM loaded_postings), "
+    "(SELECT CAST(date_trunc('month', MAX(oper_date)) AS DATE) FROM loaded_postings), INTERVAL 1 MONTH)")

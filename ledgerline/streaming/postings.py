@@ -22,9 +22,10 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import calendar_months
 from ..plans.load import DetailTables, apply_deliveries as _apply
-from ..plans.marts import TURNOVER_COLUMNS, account_turnover
-from ..specs import POSTING, TURNOVER_MART
+from ..plans.marts import TURNOVER_COLUMNS, account_turnover, replace_reports, trial_balance
+from ..specs import POSTING, REPORT_COLUMNS, TURNOVER_MART
 from ..warehouse import Warehouse
 
 RAW_POSTING_SCHEMA = ("row_number bigint, load_id bigint, received_at timestamp, oper_date date, "
@@ -78,6 +79,32 @@ def turnover_stream(spark: SparkSession, landing: str, wh: Warehouse, detail: De
             .trigger(availableNow=True).start())
 
 
+def report_refresh_stream(spark: SparkSession, landing: str, wh: Warehouse, detail: DetailTables,
+                          checkpoint: str, glob: Optional[str] = None, files_per_batch: Optional[int] = None):
+    """Keep the turnover mart and the monthly Form 101 current as deliveries stream in.
+
+    Each batch replaces the day slices it touches, then recomputes the
+    report of every calendar month those days fall in from the stored mart
+    and replaces those report slices. Accounts, chart, balances and rates
+    are read as static tables.
+    """
+    accounts, rates = detail.accounts, detail.rates
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        days = _apply(wh, batch, quarantine="ft_posting_f_stream")
+        if not days:
+            return
+        postings = wh.read("ds", POSTING.name).where(F.col("oper_date").isin(*days)).select(*POSTING.columns)
+        replace_turnover_days_list(wh, account_turnover(postings, accounts, rates), days).count()
+        months = sorted({calendar_months(d, d)[0] for d in days})
+        mart = wh.read("dm", TURNOVER_MART.name)
+        replace_reports(wh, trial_balance(detail, months, turnover=mart), months).count()
+
+    return (delivery_stream(spark, landing, glob, files_per_batch).writeStream
+            .foreachBatch(each).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
 def replace_turnover_days_list(wh: Warehouse, rows: DataFrame, days: list) -> DataFrame:
     return wh.replace_slices("dm", TURNOVER_MART.name, rows.select(*TURNOVER_MART.columns),
                              TURNOVER_MART.partition_by, [(d,) for d in days], cluster_by=TURNOVER_MART.key)
@@ -139,3 +166,12 @@ def run_late_arrival_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
                             glob="ft_posting_f*.parquet")
     q.awaitTermination()
     return wh.read("dm", "posting_arrivals_hourly")
+
+
+def run_streaming_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the posting deliveries; returns the Form 101 of every month they touched."""
+    wh, checkpoint = _stream_warehouse(spark, source_dir, "report_refresh")
+    detail = DetailTables(spark, source_dir)
+    q = report_refresh_stream(spark, source_dir, wh, detail, checkpoint, glob="ft_posting_f*.parquet")
+    q.awaitTermination()
+    return wh.read("dm", "dm_f101_round_f").select(*REPORT_COLUMNS)
