@@ -70,8 +70,10 @@ class Warehouse:
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
         """A warehouse of its own for the data set in ``source_dir``."""
-        name = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(source_dir.rstrip("/")) or "data")
-        return cls(spark, os.path.join(warehouse_root(spark), name))
+        path = source_dir.rstrip("/")
+        base = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(path) or "data")
+        digest = hashlib.sha1(path.encode()).hexdigest()[:8]
+        return cls(spark, os.path.join(warehouse_root(spark), f"{base}-{digest}"))
 
     # ------------------------------------------------------------------ paths
     def path(self, layer: str, name: str) -> str:
