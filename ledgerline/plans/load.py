@@ -66,8 +66,12 @@ def posting_rows(raw: DataFrame) -> tuple:
     keys = list(POSTING.key)
     per_load = consolidate(good.repartition(*keys), keys + ["load_id"],
                            ["credit_amount", "debet_amount"])
-    latest = keep_latest(per_load.select(*keys, "load_id", "credit_amount", "debet_amount"),
-                         keys, [F.col("load_id")])
+    # After consolidation load_id is unique within a key, so picking each amount by the
+    # greatest load_id is exact; it keeps a NULL amount of the latest delivery, and it
+    # runs as a hash aggregate (a struct-valued pick would need a sort aggregate).
+    latest = per_load.groupBy(*keys).agg(
+        F.max_by("credit_amount", "load_id").alias("credit_amount"),
+        F.max_by("debet_amount", "load_id").alias("debet_amount"))
     return latest.select(*POSTING.columns), bad
 
 
