@@ -320,15 +320,18 @@ def run_turnover_for_day(spark: SparkSession, source_dir: str, day: str = "2018-
 
 def run_trial_balance(spark: SparkSession, source_dir: str, period=REPORT_PERIOD,
                       versions: str = "latest") -> DataFrame:
-    """Form 101 for one period; replaces that exact (from_date, to_date) slice of the report table."""
+    """Form 101 for one period; replaces that exact (from_date, to_date) slice of the report table.
+
+    With ``versions="all"`` the result goes to a table of its own, so it
+    never replaces the default report.
+    """
     detail = DetailTables(spark, source_dir)
     wh = Warehouse.for_source(spark, source_dir)
     report = trial_balance(detail, [period], versions, hot=_hot(spark, detail, *period))
-    name_periods = [period]
     if versions == "all":
         return wh.replace_slices("dm", REPORT.name + "_all_versions", report.select(*REPORT.columns),
-                                 REPORT.partition_by, _periods(name_periods), staged=False).select(*REPORT_COLUMNS)
-    return replace_reports(wh, report, name_periods)
+                                 REPORT.partition_by, _periods([period]), staged=False).select(*REPORT_COLUMNS)
+    return replace_reports(wh, report, [period])
 
 
 def run_trial_balance_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:
