@@ -226,7 +226,8 @@ def load_all(wh: Warehouse, source: DetailTables) -> DataFrame:
     for name in LOAD_ORDER:
         load_table(wh, name, source.raw(name))
     logs = wh.read("logs", "load_logs")
-    return logs.where(F.col("action_datetime") >= F.lit(started_at)).orderBy("action_datetime")
+    since = F.lit(started_at.isoformat(sep=" ")).cast("timestamp_ntz")
+    return logs.where(F.col("action_datetime") >= since).orderBy("action_datetime")
 
 
 def apply_deliveries(wh: Warehouse, deliveries: DataFrame, quarantine: str = "ft_posting_f_reload") -> list:
