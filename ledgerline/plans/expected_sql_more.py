@@ -1,8 +1,8 @@
 """Independent SQL statements (DuckDB dialect) for the intake, table, preparation,
-check and report jobs. See ``sql_checks`` for how they are used."""
+check and report jobs. See ``expected_sql`` for how they are used."""
 
 from ..specs import BALANCE_FILE, POSTING_FILE, RATE_FILE, REPORT_MEASURES
-from .sql_checks import LOADED_TABLES_SQL, TRIAL_BALANCE_F101_SQL, TURNOVER_CTES_SQL, _measure_sql
+from .expected_sql import LOADED_TABLES_SQL, TRIAL_BALANCE_F101_SQL, TURNOVER_CTES_SQL, _measure_sql
 
 _POSTING_KEYS_NOT_NULL = ("oper_date IS NOT NULL AND credit_account_rk IS NOT NULL "
                           "AND debet_account_rk IS NOT NULL")
