@@ -34,6 +34,9 @@ WORDS = 5
 #: Two sets are linked when 100 * common shingles >= SIMILARITY * distinct shingles of both.
 SIMILARITY = 80
 BAND_RATIO = 1.5
+SPARE_SEGMENTS = 48
+#: Buckets of several sets count as a sign of similarity when two sets are neighbours in so many.
+SIGNS = 3
 #: Bits of the fixed-size table that tells tasks which documents take part in a comparison.
 TABLE_BITS = 24
 
@@ -64,10 +67,14 @@ def set_id(shingles: np.ndarray) -> int:
 
 @functools.lru_cache(None)
 def band_sizes(band: int) -> tuple[int, int]:
-    """Largest set size of a band, and its number of segments."""
+    """Largest set size of a band, and its number of segments.
+
+    Small sets, whose common phrases weigh most, get more segments than the
+    differences that similar sets can have, so that they can spare many.
+    """
     largest = int(4 * BAND_RATIO ** band)
     differing = largest // 4
-    return largest, differing + 1 + max(2, differing // 8)
+    return largest, differing + 1 + max(differing // 8, min(largest // 2, SPARE_SEGMENTS))
 
 
 @functools.lru_cache(None)
@@ -78,15 +85,18 @@ def _segments(band: int) -> tuple[np.ndarray, np.ndarray]:
     return edges, scan.mix(np.arange(count, dtype=np.uint64) + np.uint64((band + 1) << 40))
 
 
-def signatures(shingles: np.ndarray) -> tuple[np.ndarray, int]:
-    """Hashes of the set's segments in its bands, and how many of them it may leave out.
+def signatures(shingles: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Hashes of the set's segments in its bands, and how many it may leave out in an even and in an odd band.
+
+    A set has at most two bands, which follow each other; the lowest bit of a
+    hash is that of its band.
 
     Empty segments agree for most sets and are left out, unless a set has so
     many that it could agree with a similar one in nothing else.
     """
     size = len(shingles)
     if size < 4:  # no other set is similar
-        return np.zeros(0, np.uint64), 0
+        return np.zeros(0, np.uint64), [0, 0]
     band = 0
     while band_sizes(band)[0] < size:
         band += 1
@@ -95,15 +105,15 @@ def signatures(shingles: np.ndarray) -> tuple[np.ndarray, int]:
         bands.append(band - 1)
     running = np.zeros(size + 1, np.uint64)
     np.cumsum(scan.mix(shingles), out=running[1:])
-    found, spare = [], size
+    found, spare = [], [0, 0]
     for k in bands:
         edges, salt = _segments(k)
         bounds = np.append(np.searchsorted(shingles, edges), size)
-        value = scan.mix(running[bounds[1:]] - running[bounds[:-1]] + salt)
+        value = scan.mix(running[bounds[1:]] - running[bounds[:-1]] + salt) & np.uint64(2**64 - 2) | np.uint64(k & 1)
         full = bounds[1:] > bounds[:-1]
         left = len(edges) - size // 4 - 1 - int((~full).sum())
         found.append(value if left < 0 else value[full])
-        spare = min(spare, max(left, 0))
+        spare[k & 1] = max(left, 0)
     return np.concatenate(found), spare
 
 
@@ -113,8 +123,8 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, part in scan.slices(batch.column(1)):
             for k, shingles in enumerate(shingle_sets(part), first):
                 rows.append((batch.column(0)[k].as_py(), len(shingles), set_id(shingles) if len(shingles) else None,
-                             signatures(shingles)[1]))
-        yield _batch(rows, ["doc_id", "n_shingles", "node", "spare"])
+                             *signatures(shingles)[1]))
+        yield _batch(rows, ["doc_id", "n_shingles", "node", "spare_even", "spare_odd"])
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -149,39 +159,44 @@ def _bit_table(ids: DataFrame) -> np.ndarray:
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of nodes whose sets are similar, by their whole sets."""
-    pairs = stored(pairs, "pairs")
+    """The pairs ``a``, ``b`` of nodes whose sets are similar, found from the whole texts."""
     taking_part = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets, "node")
     table = documents.sparkSession.sparkContext.broadcast(_bit_table(taking_part.select("doc_id")))
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column(2).to_numpy()
+            place = batch.column(1).to_numpy(zero_copy_only=False)
             taken = (table.value[place >> 5] >> (place & 31).astype(np.uint32)) & 1
-            batch = batch.filter(pa.array(taken.astype(bool)))
-            for _, part in scan.slices(batch.column(1)):
-                found = [x for x in shingle_sets(part) if len(x)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([set_id(x) for x in found], pa.int64()),
-                     pa.array([x.tobytes() for x in found], pa.binary())], ["node", "shingles"])
+            texts = batch.column(0).filter(pa.array(taken.astype(bool)))
+            for _, part in scan.slices(texts):
+                nodes = [set_id(x) if len(x) else None for x in shingle_sets(part)]
+                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), part], ["node", "text"])
 
-    shingles = (documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(1 << TABLE_BITS)).alias("place"))
-                .mapInArrow(chosen, "node long, shingles binary"))
+    texts = (documents.where("doc_id IS NOT NULL")
+             .select("text", F.pmod(F.xxhash64("doc_id"), F.lit(1 << TABLE_BITS)).alias("place"))
+             .mapInArrow(chosen, "node long, text string"))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.sort(np.concatenate((x, y)))
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= SIMILARITY * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for first, part in scan.slices(batch.column(2)):
+                keep = []
+                of_b = batch.column(3).slice(first, len(part))
+                for x, y in zip(shingle_sets(part), (s for _, p in scan.slices(of_b) for s in shingle_sets(p))):
+                    both = np.sort(np.concatenate((x, y)))
+                    common = int((both[1:] == both[:-1]).sum())
+                    keep.append(100 * common >= SIMILARITY * (len(both) - common))
+                yield batch.slice(first, len(part)).select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    found = (pairs.select("a", "b").join(texts.toDF("b", "of_b"), "b").join(texts.toDF("a", "of_a"), "a")
+             .select("a", "b", "of_a", "of_b").mapInArrow(similar, "a long, b long"))
+    return stored(found.distinct(), "similar")
+
 
-    left = shingles.toDF("a", "of_a")
-    right = shingles.toDF("b", "of_b")
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
-            .mapInArrow(similar, "a long, b long").distinct())
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different groups so far."""
+    of_a, of_b = groups.toDF("a", "group_a"), groups.toDF("b", "group_b")
+    return (pairs.join(of_a, "a", "left").join(of_b, "b", "left")
+            .where("coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b"))
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -194,9 +209,10 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     Other columns are ignored.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profiles = stored(documents.mapInArrow(_profiles, "doc_id long, n_shingles long, node long, spare long"), "profiles")
+    profiles = stored(documents.mapInArrow(_profiles, "doc_id long, n_shingles long, node long, spare_even long, spare_odd long"), "profiles")
     sets = profiles.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("spare").alias("spare"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("spare_even").alias("spare_even"),
+        F.first("spare_odd").alias("spare_odd"))
 
     members = documents.select("text").mapInArrow(_signature_rows, "signature long, node long")
     buckets = stored(members.selectExpr(
@@ -205,25 +221,35 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         "max(node) OVER (PARTITION BY signature) AS last",
         "count(*) OVER (PARTITION BY signature) AS n").where("first < last"), "buckets")
     sized = sets.select("node", "size")
-    pairs = (buckets.where("node > previous").select(
-        F.explode(F.array("first", "previous")).alias("a"), F.col("node").alias("b")).where("a <> b").distinct())
-    pairs = (pairs.join(sized.toDF("a", "size_a"), "a").join(sized.toDF("b", "size_b"), "b")
-             .where(f"100 * least(size_a, size_b) >= {SIMILARITY} * greatest(size_a, size_b)").select("a", "b"))
-    links = stored(_verified(pairs, documents, sets), "similar")
+    pairs = (buckets.where("node > previous")
+             .select(F.explode(F.array_distinct(F.array("first", "previous"))).alias("a"), F.col("node").alias("b"), "n")
+             .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("n").alias("n"))
+             .where((F.col("n") <= 3) | (F.col("shared") >= SIGNS)))
+    pairs = stored(pairs.join(sized.toDF("a", "size_a"), "a").join(sized.toDF("b", "size_b"), "b")
+                   .where(f"100 * least(size_a, size_b) >= {SIMILARITY} * greatest(size_a, size_b)")
+                   .select("a", "b", "shared"), "pairs")
+    # The partner that shares most segments with a set joins most groups, and leaves few pairs to compare.
+    links = _verified(pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")), documents, sets)
+    rest = stored(_apart(pairs, components(links)), "pairs")
+    links = links.union(_verified(rest, documents, sets))
     groups = components(links)
 
     joined = (buckets.where("n > 3").select("signature", "node").distinct().join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     mixed = joined.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     unsettled = joined.join(mixed.select("signature"), "signature")
-    crowded = (unsettled.groupBy("node").agg(F.count("*").alias("n")).join(sets, "node").where("n > spare")
-               .select("node", "size"))
-    crowded = stored(unsettled.join(crowded, "node"), "crowded")
-    other = crowded.select("signature", F.col("node").alias("b"), F.col("component").alias("other"), F.col("size").alias("size_b"))
+    unsettled = unsettled.withColumn("odd", F.expr("signature & 1 = 1"))
+    crowded = (unsettled.groupBy("node", "odd").agg(F.count("*").alias("n")).join(sets, "node")
+               .withColumn("spare", F.expr("if(odd, spare_odd, spare_even)")).where("n > spare")
+               .select("node", "odd", "size", "spare"))
+    crowded = stored(unsettled.join(crowded, ["node", "odd"]), "crowded")
+    other = crowded.select("signature", F.col("node").alias("b"), F.col("component").alias("other"),
+                           F.col("size").alias("size_b"), F.col("spare").alias("spare_b"))
     late = (crowded.withColumnRenamed("node", "a").join(other, "signature")
             .where(f"a < b AND component <> other AND 100 * least(size, size_b) >= {SIMILARITY} * greatest(size, size_b)")
-            .select("a", "b").distinct())
-    late = stored(_verified(late, documents, sets), "similar")
+            .groupBy("a", "b", "odd").agg(F.count("*").alias("shared"), F.first(F.greatest("spare", "spare_b")).alias("spare"))
+            .where("shared > spare").select("a", "b").distinct())
+    late = _verified(stored(late, "pairs"), documents, sets)
     if not late.isEmpty():
         groups = components(links.union(late))
 
