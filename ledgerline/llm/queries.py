@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, line_spread, packing, quality_rules, set_join
+from ledgerline.llm import (decontamination, line_spread, packing, page_text, quality_rules, quality_vote, set_join,
+                            toxicity, url_filter)
+from ledgerline.llm.labelled_sample import fold
 from ledgerline.session import checkpoint_dir
 
 
@@ -46,3 +48,33 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that many sources share."""
     return line_spread.remove_boilerplate(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to allow or block by their URL."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = page_text.extract_main_text(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _scored(documents: DataFrame, score: Column, folds: int, held_out: int, threshold: float) -> DataFrame:
+    rows = documents.select("doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), score.alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each document; a third of the labels is held out to judge it."""
+    documents = _table(spark, folder, "documents")
+    score = quality_vote.quality_score(documents, F.col("text"), _table(spark, folder, "labels"), fold("doc_id", 3) != 1)
+    return _scored(documents, score, 3, 1, 0.5)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document; a quarter of the labels is held out to judge it."""
+    documents = _table(spark, folder, "documents")
+    score = toxicity.toxicity_score(documents, F.col("text"), _table(spark, folder, "labels"), fold("doc_id", 4) != 2)
+    return _scored(documents, score, 4, 2, 0.3)
