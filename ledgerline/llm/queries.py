@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (decontamination, line_spread, packing, page_text, quality_rules, quality_vote, set_join,
-                            toxicity, url_filter)
+from ledgerline.llm import (decontamination, line_spread, packing, page_text, quality_rules, quality_vote,
+                            repeated_text, set_join, toxicity, url_filter)
 from ledgerline.llm.labelled_sample import fold
 from ledgerline.session import checkpoint_dir
 
@@ -78,3 +78,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     score = toxicity.toxicity_score(documents, F.col("text"), _table(spark, folder, "labels"), fold("doc_id", 4) != 2)
     return _scored(documents, score, 4, 2, 0.3)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that stand earlier in the corpus."""
+    cut = repeated_text.remove_repeated_text(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import text_scan as scan
+from ledgerline.llm.bit_table import bit_table, present
 from ledgerline.llm.components import components
 from ledgerline.llm.shared_tables import stored
 
@@ -148,32 +149,20 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                               pa.array(np.concatenate(nodes))], ["signature", "node"])
 
 
-def _bit_table(ids: DataFrame) -> np.ndarray:
-    """Which hashes the ids have; TABLE_BITS bound its size whatever their number."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << TABLE_BITS))
-    words = (ids.select(F.shiftright(place, 5).alias("word"), F.expr("1L").alias("one"), (place % 32).cast("int").alias("bit"))
-             .groupBy("word").agg(F.expr("bit_or(shiftleft(one, bit))").alias("bits")).toPandas())
-    table = np.zeros(1 << (TABLE_BITS - 5), np.uint32)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
-    return table
-
-
 def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes whose sets are similar, found from the whole texts."""
     taking_part = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets, "node")
-    table = documents.sparkSession.sparkContext.broadcast(_bit_table(taking_part.select("doc_id")))
+    table = bit_table(taking_part.select(F.xxhash64("doc_id")), TABLE_BITS)
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column(1).to_numpy(zero_copy_only=False)
-            taken = (table.value[place >> 5] >> (place & 31).astype(np.uint32)) & 1
-            texts = batch.column(0).filter(pa.array(taken.astype(bool)))
+            texts = batch.column(0).filter(pa.array(present(table.value, batch.column(1).to_numpy())))
             for _, part in scan.slices(texts):
                 nodes = [set_id(x) if len(x) else None for x in shingle_sets(part)]
                 yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), part], ["node", "text"])
 
     texts = (documents.where("doc_id IS NOT NULL")
-             .select("text", F.pmod(F.xxhash64("doc_id"), F.lit(1 << TABLE_BITS)).alias("place"))
+             .select("text", F.xxhash64("doc_id").alias("place"))
              .mapInArrow(chosen, "node long, text string"))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
