@@ -36,6 +36,8 @@ WORDS = 5
 SIMILARITY = 80
 BAND_RATIO = 1.5
 SPARE_SEGMENTS = 48
+#: Parts of the hash range whose shingles are counted for a quick comparison of two sets.
+CELLS = 128
 #: Buckets of several sets count as a sign of similarity when two sets are neighbours in so many.
 SIGNS = 3
 #: Bits of the fixed-size table that tells tasks which documents take part in a comparison.
@@ -118,19 +120,20 @@ def signatures(shingles: np.ndarray) -> tuple[np.ndarray, list[int]]:
     return np.concatenate(found), spare
 
 
+def cells(shingles: np.ndarray) -> list[int]:
+    """How many shingles each part of the hash range has, 127 at most."""
+    counts = np.bincount((shingles >> np.uint64(57)).astype(np.int64), minlength=CELLS)
+    return np.minimum(counts, 127).tolist()
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["doc_id", "n_shingles", "node", "spare_even", "spare_odd", "cells"]
+    kinds = [pa.int64()] * 5 + [pa.list_(pa.int8())]
     for batch in batches:
-        rows = []
         for first, part in scan.slices(batch.column(1)):
-            for k, shingles in enumerate(shingle_sets(part), first):
-                rows.append((batch.column(0)[k].as_py(), len(shingles), set_id(shingles) if len(shingles) else None,
-                             *signatures(shingles)[1]))
-        yield _batch(rows, ["doc_id", "n_shingles", "node", "spare_even", "spare_odd"])
-
-
-def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [()] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+            rows = [(batch.column(0)[k].as_py(), len(shingles), set_id(shingles) if len(shingles) else None,
+                     *signatures(shingles)[1], cells(shingles)) for k, shingles in enumerate(shingle_sets(part), first)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names)
 
 
 def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,6 +184,16 @@ def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFr
     return stored(found.distinct(), "similar")
 
 
+def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose sets may be similar: sets of a and b shingles then differ in at most (a + b) / 9."""
+    facts = sets.select("node", "size", "cells")
+    differing = "aggregate(zip_with(cells_a, cells_b, (x, y) -> abs(int(x) - int(y))), 0, (total, x) -> total + x)"
+    return (pairs.join(facts.toDF("a", "size_a", "cells_a"), "a").join(facts.toDF("b", "size_b", "cells_b"), "b")
+            .where(f"100 * least(size_a, size_b) >= {SIMILARITY} * greatest(size_a, size_b) "
+                   f"AND {100 + SIMILARITY} * {differing} <= {100 - SIMILARITY} * (size_a + size_b)")
+            .select(*pairs.columns))
+
+
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs whose ends are in different groups so far."""
     of_a, of_b = groups.toDF("a", "group_a"), groups.toDF("b", "group_b")
@@ -198,10 +211,10 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     Other columns are ignored.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profiles = stored(documents.mapInArrow(_profiles, "doc_id long, n_shingles long, node long, spare_even long, spare_odd long"), "profiles")
+    profiles = stored(documents.mapInArrow(_profiles, "doc_id long, n_shingles long, node long, spare_even long, spare_odd long, cells array<tinyint>"), "profiles")
     sets = profiles.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("spare_even").alias("spare_even"),
-        F.first("spare_odd").alias("spare_odd"))
+        F.first("spare_odd").alias("spare_odd"), F.first("cells").alias("cells"))
 
     members = documents.select("text").mapInArrow(_signature_rows, "signature long, node long")
     buckets = stored(members.selectExpr(
@@ -209,14 +222,11 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         "min(node) OVER (PARTITION BY signature) AS first",
         "max(node) OVER (PARTITION BY signature) AS last",
         "count(*) OVER (PARTITION BY signature) AS n").where("first < last"), "buckets")
-    sized = sets.select("node", "size")
     pairs = (buckets.where("node > previous")
              .select(F.explode(F.array_distinct(F.array("first", "previous"))).alias("a"), F.col("node").alias("b"), "n")
              .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("n").alias("n"))
              .where((F.col("n") <= 3) | (F.col("shared") >= SIGNS)))
-    pairs = stored(pairs.join(sized.toDF("a", "size_a"), "a").join(sized.toDF("b", "size_b"), "b")
-                   .where(f"100 * least(size_a, size_b) >= {SIMILARITY} * greatest(size_a, size_b)")
-                   .select("a", "b", "shared"), "pairs")
+    pairs = stored(_plausible(pairs, sets), "pairs")
     # The partner that shares most segments with a set joins most groups, and leaves few pairs to compare.
     links = _verified(pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")), documents, sets)
     rest = stored(_apart(pairs, components(links)), "pairs")
@@ -238,7 +248,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
             .where(f"a < b AND component <> other AND 100 * least(size, size_b) >= {SIMILARITY} * greatest(size, size_b)")
             .groupBy("a", "b", "odd").agg(F.count("*").alias("shared"), F.first(F.greatest("spare", "spare_b")).alias("spare"))
             .where("shared > spare").select("a", "b").distinct())
-    late = _verified(stored(late, "pairs"), documents, sets)
+    late = _verified(stored(_plausible(late, sets), "pairs"), documents, sets)
     if not late.isEmpty():
         groups = components(links.union(late))
 
