@@ -3,7 +3,7 @@ versions do not line up, and which deliveries repeat or arrive late."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
@@ -90,7 +90,7 @@ def overlapping_intervals(df: DataFrame, key: str, start: str, end: str, kind: s
 def rate_gaps(rates: DataFrame, lo, hi) -> DataFrame:
     """Days in [lo, hi] on which a currency with rates has no interval holding the day."""
     lo_d, hi_d = F.lit(as_date(lo)), F.lit(as_date(hi))
-    held = (rates.where(F.col("data_actual_end_date").isNotNull()
+    held = (rates.where((F.col("data_actual_date") <= F.col("data_actual_end_date"))
                         & (F.col("data_actual_date") <= hi_d) & (F.col("data_actual_end_date") >= lo_d))
             .select("currency_rk", F.explode(F.sequence(F.greatest("data_actual_date", lo_d),
                                                         F.least("data_actual_end_date", hi_d))).alias("day"))
@@ -127,8 +127,12 @@ def balance_reconciliation(postings: DataFrame, balances: DataFrame, accounts: D
     postings in the account's own currency: side 'A' adds debits and subtracts credits,
     'P' the reverse. ``difference`` = actual - expected; NULL where the side is neither."""
     legs = posting_legs(postings, keep=())
+    # A later version takes over on its first day, so a posting meets one version and counts once.
+    later = Window.partitionBy("account_rk").orderBy("data_actual_date")
+    taken_over = F.date_sub(F.lead("data_actual_date").over(later), 1)
     versions = accounts.select(F.col("account_rk").alias("v_account_rk"), "char_type",
-                               F.col("data_actual_date").alias("v_start"), F.col("data_actual_end_date").alias("v_end"))
+                               F.col("data_actual_date").alias("v_start"),
+                               F.least("data_actual_end_date", taken_over).alias("v_end"))
     cond = (legs["account_rk"] == versions["v_account_rk"]) & holds(legs["oper_date"], versions["v_start"], versions["v_end"])
     matched = salted_join(legs, versions, "account_rk", "v_account_rk", cond, "inner", hot,
                           spread=["oper_date", "side", "amount"])

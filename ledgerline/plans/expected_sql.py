@@ -121,76 +121,3 @@ ACCOUNT_TURNOVER_SQL = "WITH " + TURNOVER_CTES_SQL + "SELECT * FROM turnover"
 
 TURNOVER_FOR_DAY_SQL = "WITH " + TURNOVER_CTES_SQL + """
 SELECT * FROM turnover WHERE on_date = DATE '2018-01-10'"""
-
-
-def _form101_ctes(lo: str, hi: str, all_versions: bool = False) -> str:
-    latest = "" if all_versions else """
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY a.account_rk
-                             ORDER BY a.data_actual_date DESC, la.start_date DESC) = 1"""
-    return TURNOVER_CTES_SQL + f""",
-scope AS (
-  SELECT a.account_rk, a.account_number, a.char_type, a.currency_rk, a.currency_code,
-         substr(a.account_number, 1, 5) AS ledger_account, la.chapter
-  FROM loaded_accounts a
-  JOIN loaded_ledger la ON substr(a.account_number, 1, 5) = CAST(la.ledger_account AS VARCHAR)
-  WHERE la.start_date <= DATE '{hi}' AND COALESCE(la.end_date, DATE '2050-12-31') >= DATE '{lo}'
-    AND a.data_actual_date <= DATE '{hi}' AND a.data_actual_end_date >= DATE '{lo}'{latest}),
-moves AS (
-  SELECT t.account_id AS account_rk,
-         CAST(SUM(t.debet_amount_ths) AS DECIMAL(23,8)) AS deb_amt,
-         CAST(SUM(t.credit_amount_ths) AS DECIMAL(23,8)) AS cre_amt
-  FROM scope s JOIN turnover t ON t.account_id = s.account_rk
-   AND t.on_date BETWEEN DATE '{lo}' AND DATE '{hi}'
-  GROUP BY t.account_id),
-opening AS (
-  SELECT b.account_rk,
-         CAST(ROUND(CAST(b.balance_out AS DECIMAL(20,2))
-                    * COALESCE(r.reduced_cource, CAST(1 AS DECIMAL(14,8))) * 0.001, 8) AS DECIMAL(23,8)) AS bal_in
-  FROM scope s
-  JOIN loaded_balances b ON b.account_rk = s.account_rk
-   AND b.on_date = CAST(date_trunc('month', DATE '{lo}') AS DATE) - INTERVAL 1 DAY
-  LEFT JOIN loaded_rates r ON r.currency_rk = b.currency_rk
-   AND b.on_date BETWEEN r.data_actual_date AND r.data_actual_end_date),
-per_account AS (
-  SELECT s.ledger_account, s.chapter, s.char_type, s.currency_code,
-         COALESCE(o.bal_in, 0) AS bal_in, COALESCE(m.deb_amt, 0) AS deb_amt,
-         COALESCE(m.cre_amt, 0) AS cre_amt,
-         CASE WHEN s.char_type = 'A' THEN COALESCE(o.bal_in, 0) + COALESCE(m.deb_amt, 0) - COALESCE(m.cre_amt, 0)
-              WHEN s.char_type = 'P' THEN COALESCE(o.bal_in, 0) - COALESCE(m.deb_amt, 0) + COALESCE(m.cre_amt, 0)
-              ELSE 0 END AS bal_out
-  FROM scope s
-  LEFT JOIN moves m ON m.account_rk = s.account_rk
-  LEFT JOIN opening o ON o.account_rk = s.account_rk),
-report AS (
-  SELECT DATE '{lo}' AS from_date, DATE '{hi}' AS to_date, ledger_account, chapter, char_type,
-  {_measure_sql()}
-  FROM per_account GROUP BY ledger_account, chapter, char_type)
-"""
-
-
-def _measure_sql() -> str:
-    parts = []
-    for m in ("bal_in", "deb_amt", "cre_amt", "bal_out"):
-        rub = f"SUM(CASE WHEN currency_code IN ('643', '810') THEN {m} ELSE 0 END)"
-        curr = f"SUM(CASE WHEN currency_code NOT IN ('643', '810') THEN {m} ELSE 0 END)"
-        parts += [f"CAST({rub} AS DECIMAL(23,8)) AS {m}_rub",
-                  f"CAST({curr} AS DECIMAL(23,8)) AS {m}_curr",
-                  f"CAST({rub} + {curr} AS DECIMAL(23,8)) AS {m}_total"]
-    return ",\n  ".join(parts)
-
-
-TRIAL_BALANCE_F101_SQL = "WITH " + _form101_ctes("2018-01-01", "2018-01-31") + "SELECT * FROM report"
-
-TRIAL_BALANCE_ALL_VERSIONS_SQL = ("WITH " + _form101_ctes("2018-01-01", "2018-01-31", all_versions=True)
-                                  + "SELECT * FROM report")
-
-ACCOUNTS_IN_PERIOD_SQL = "WITH " + _form101_ctes("2018-01-01", "2018-01-31") + """
-SELECT account_rk, account_number, char_type, currency_code, ledger_account, chapter FROM scope"""
-
-PERIOD_TURNOVER_SQL = "WITH " + _form101_ctes("2018-01-01", "2018-01-31") + "SELECT * FROM moves"
-
-OPENING_BALANCES_SQL = "WITH " + _form101_ctes("2018-01-01", "2018-01-31") + "SELECT * FROM opening"
-
-F101_LISTING_SQL = TRIAL_BALANCE_F101_SQL
-
-BACKFILL_MARTS_SQL = TRIAL_BALANCE_F101_SQL

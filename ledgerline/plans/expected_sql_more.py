@@ -2,7 +2,7 @@
 check and report jobs. See ``expected_sql`` for how they are used."""
 
 from ..specs import BALANCE_FILE, POSTING_FILE, RATE_FILE, REPORT_MEASURES
-from .expected_sql import LOADED_TABLES_SQL, TRIAL_BALANCE_F101_SQL, TURNOVER_CTES_SQL, _measure_sql
+from .expected_sql import LOADED_TABLES_SQL, TURNOVER_CTES_SQL
 
 _POSTING_KEYS_NOT_NULL = ("oper_date IS NOT NULL AND credit_account_rk IS NOT NULL "
                           "AND debet_account_rk IS NOT NULL")
@@ -383,9 +383,8 @@ foreign_accounts AS (SELECT DISTINCT account_rk FROM loaded_accounts WHERE curre
 snaps AS (SELECT * FROM loaded_balances
           WHERE on_date = last_day(on_date) AND account_rk IN (SELECT account_rk FROM foreign_accounts)),
 pairs AS (
-  SELECT e.account_rk, e.on_date AS month_end, p.on_date AS p_date, p.currency_rk, p.balance_out
-  FROM snaps e JOIN snaps p ON p.account_rk = e.account_rk
-   AND e.on_date = last_day(CAST(p.on_date + INTERVAL 1 MONTH AS DATE))),
+  SELECT account_rk, last_day(CAST(on_date + INTERVAL 1 MONTH AS DATE)) AS month_end, on_date AS p_date,
+         currency_rk, balance_out FROM snaps),
 rated AS (
   SELECT *,
     (SELECT r.reduced_cource FROM loaded_rates r WHERE r.currency_rk = pairs.currency_rk
@@ -404,46 +403,6 @@ SELECT date_trunc('hour', received_at) AS window_start, COUNT(*) AS rows,
        COUNT(*) FILTER (WHERE CAST(received_at AS DATE) - oper_date > 7) AS late_rows
 FROM ft_posting_f GROUP BY 1"""
 
-MONTHLY_F101_SERIES_SQL = "WITH " + TURNOVER_CTES_SQL + f""",
-periods AS (
-  SELECT CAST(m AS DATE) AS from_date, CAST(last_day(m) AS DATE) AS to_date
-  FROM generate_series(DATE '2017-01-01', DATE '2019-12-01', INTERVAL 1 MONTH) t(m)),
-scope AS (
-  SELECT p.from_date, p.to_date, a.account_rk, a.char_type, a.currency_code,
-         substr(a.account_number, 1, 5) AS ledger_account, la.chapter
-  FROM periods p
-  JOIN loaded_accounts a ON a.data_actual_date <= p.to_date AND a.data_actual_end_date >= p.from_date
-  JOIN loaded_ledger la ON substr(a.account_number, 1, 5) = CAST(la.ledger_account AS VARCHAR)
-   AND la.start_date <= p.to_date AND COALESCE(la.end_date, DATE '2050-12-31') >= p.from_date
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY p.from_date, a.account_rk
-                             ORDER BY a.data_actual_date DESC, la.start_date DESC) = 1),
-moves AS (
-  SELECT s.from_date, s.account_rk, CAST(SUM(t.debet_amount_ths) AS DECIMAL(23,8)) AS deb_amt,
-         CAST(SUM(t.credit_amount_ths) AS DECIMAL(23,8)) AS cre_amt
-  FROM scope s JOIN turnover t ON t.account_id = s.account_rk AND t.on_date BETWEEN s.from_date AND s.to_date
-  GROUP BY 1, 2),
-opening AS (
-  SELECT s.from_date, b.account_rk,
-         CAST(ROUND(CAST(b.balance_out AS DECIMAL(20,2))
-                    * COALESCE(r.reduced_cource, CAST(1 AS DECIMAL(14,8))) * 0.001, 8) AS DECIMAL(23,8)) AS bal_in
-  FROM scope s
-  JOIN loaded_balances b ON b.account_rk = s.account_rk AND b.on_date = CAST(s.from_date - INTERVAL 1 DAY AS DATE)
-  LEFT JOIN loaded_rates r ON r.currency_rk = b.currency_rk
-   AND b.on_date BETWEEN r.data_actual_date AND r.data_actual_end_date),
-per_account AS (
-  SELECT s.from_date, s.to_date, s.ledger_account, s.chapter, s.char_type, s.currency_code,
-         COALESCE(o.bal_in, 0) AS bal_in, COALESCE(m.deb_amt, 0) AS deb_amt, COALESCE(m.cre_amt, 0) AS cre_amt,
-         CASE WHEN s.char_type = 'A' THEN COALESCE(o.bal_in, 0) + COALESCE(m.deb_amt, 0) - COALESCE(m.cre_amt, 0)
-              WHEN s.char_type = 'P' THEN COALESCE(o.bal_in, 0) - COALESCE(m.deb_amt, 0) + COALESCE(m.cre_amt, 0)
-              ELSE 0 END AS bal_out
-  FROM scope s
-  LEFT JOIN moves m ON m.from_date = s.from_date AND m.account_rk = s.account_rk
-  LEFT JOIN opening o ON o.from_date = s.from_date AND o.account_rk = s.account_rk)
-SELECT from_date, to_date, ledger_account, chapter, char_type,
-  {_measure_sql()}
-FROM per_account GROUP BY from_date, to_date, ledger_account, chapter, char_type"""
-
-
 def _unquoted(i: int) -> str:
     f = f"parts[{i + 1}]"
     return f"CASE WHEN regexp_full_match({f}, '\".*\"') THEN substr({f}, 2, length({f}) - 2) ELSE {f} END"
@@ -471,19 +430,6 @@ c AS (SELECT *, COALESCE(n = 17 AND from_date IS NOT NULL AND to_date IS NOT NUL
 SELECT file_name, {', '.join(_REPORT_FIELDS)} FROM c
 WHERE file_name IN (SELECT file_name FROM c GROUP BY file_name HAVING bool_and(ok))"""
 
-F101_INVARIANTS_SQL = TRIAL_BALANCE_F101_SQL.replace("SELECT * FROM report", """
-SELECT from_date, to_date, ledger_account, chapter, char_type,
-       bal_in_total = bal_in_rub + bal_in_curr AND deb_amt_total = deb_amt_rub + deb_amt_curr
-         AND cre_amt_total = cre_amt_rub + cre_amt_curr AND bal_out_total = bal_out_rub + bal_out_curr AS totals_ok,
-       CASE WHEN char_type = 'A' THEN bal_out_rub = bal_in_rub + deb_amt_rub - cre_amt_rub
-                 AND bal_out_curr = bal_in_curr + deb_amt_curr - cre_amt_curr
-                 AND bal_out_total = bal_in_total + deb_amt_total - cre_amt_total
-            WHEN char_type = 'P' THEN bal_out_rub = bal_in_rub - deb_amt_rub + cre_amt_rub
-                 AND bal_out_curr = bal_in_curr - deb_amt_curr + cre_amt_curr
-                 AND bal_out_total = bal_in_total - deb_amt_total + cre_amt_total
-            ELSE bal_out_rub = 0 AND bal_out_curr = 0 AND bal_out_total = 0 END AS roll_forward_ok
-FROM report""")
-
 POSTING_LOAD_REJECTS_SQL = """
 SELECT load_id, row_number, oper_date, credit_account_rk, debet_account_rk,
        list_extract(rules, 1) AS error_code, array_to_string(rules, ', ') AS error_message
@@ -493,12 +439,3 @@ FROM (SELECT *, list_filter([CASE WHEN oper_date IS NULL THEN 'NOT_NULL:oper_dat
                             lambda x: x IS NOT NULL) AS rules
       FROM ft_posting_f) t
 WHERE len(rules) > 0"""
-
-
-STREAMING_REPORT_REFRESH_SQL = MONTHLY_F101_SERIES_SQL.replace(
-    "FROM per_account GROUP BY from_date, to_date, ledger_account, chapter, char_type",
-    "FROM per_account WHERE from_date IN (SELECT DISTINCT CAST(date_trunc('month', oper_date) AS DATE) "
-    "FROM loaded_postings) GROUP BY from_date, to_date, ledger_account, chapter, char_type").replace(
-    "generate_series(DATE '2017-01-01', DATE '2019-12-01', INTERVAL 1 MONTH)",
-    "generate_series((SELECT CAST(date_trunc('month', MIN(oper_date)) AS DATE) FROM loaded_postings), "
-    "(SELECT CAST(date_trunc('month', MAX(oper_date)) AS DATE) FROM loaded_postings), INTERVAL 1 MONTH)")

@@ -42,14 +42,19 @@ def violations(df: DataFrame, spec: TableSpec) -> Column:
 
 
 def split_valid(df: DataFrame, spec: TableSpec) -> tuple:
-    """(accepted rows, rejects with ``error_code`` and ``error_message``)."""
-    marked = df.withColumn("_violations", violations(df, spec))
-    good = marked.where(F.expr("size(_violations) = 0")).drop("_violations")
-    bad = (marked.where(F.expr("size(_violations) > 0"))
+    """(accepted rows, rejects with ``error_code`` and ``error_message``).
+
+    Accepted rows are chosen by plain conditions, which reach the scan; the
+    list of reasons is built for rejected rows only.
+    """
+    rules = [f"`{c}` IS NOT NULL" for c in spec.not_null]
+    rules += [f"coalesce(char_length(`{c}`), 0) <= {n}" for c, n in spec.max_length.items()]
+    valid = " AND ".join(rules) or "true"
+    bad = (df.where(f"NOT ({valid})").withColumn("_violations", violations(df, spec))
            .withColumns({"error_code": F.expr("element_at(_violations, 1)"),
                          "error_message": F.expr("array_join(_violations, ', ')")})
            .drop("_violations"))
-    return good, bad
+    return df.where(valid), bad
 
 
 # --------------------------------------------------------------- pure plans
@@ -274,7 +279,7 @@ def union_all(frames) -> Optional[DataFrame]:
 # ------------------------------------------------------- jobs over a folder
 def _detail_job(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        wh = Warehouse.for_source(spark, source_dir)
+        wh = Warehouse.for_source(spark, source_dir, f"load_{name}")
         return load_table(wh, name, read_source(spark, source_dir, name))
     job.__name__ = f"run_load_{name}"
     job.__doc__ = f"Load {name} from the delivered rows in ``source_dir`` into the warehouse."
@@ -291,13 +296,13 @@ run_load_ledger = _detail_job("md_ledger_account_s")
 
 def run_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full detail load; returns the seven audit rows it appended."""
-    wh = Warehouse.for_source(spark, source_dir)
+    wh = Warehouse.for_source(spark, source_dir, "load_all")
     return load_all(wh, DetailTables(spark, source_dir))
 
 
 def run_reload_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all posting deliveries, then load the earliest delivery again on top."""
-    wh = Warehouse.for_source(spark, source_dir)
+    wh = Warehouse.for_source(spark, source_dir, "reload_postings")
     raw = read_source(spark, source_dir, POSTING.name)
     load_table(wh, POSTING.name, raw)
     first_load = raw.agg(F.min("load_id")).first()[0]

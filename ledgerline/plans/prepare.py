@@ -12,7 +12,6 @@ from ..functions.text import strip_all_space
 from ..operators.dedup import keep_latest
 from ..operators.temporal import holds
 from ..sources.tables import read_source
-from ..specs import OPEN_END
 from ..warehouse import Warehouse
 from .load import DetailTables
 from .marts import account_turnover
@@ -109,7 +108,7 @@ def recode(df: DataFrame, lookup: DataFrame, key: str, at: str, code: str, defau
     the latest version winning; unmatched rows get ``default`` and matched = false."""
     lk = lookup.select(F.col(key).alias("_k"), F.col(code).alias("_code"),
                        F.col("data_actual_date").alias("_start"), F.col("data_actual_end_date").alias("_end"))
-    cond = (df[key] == lk["_k"]) & holds(df[at], lk["_start"], lk["_end"], OPEN_END)
+    cond = (df[key] == lk["_k"]) & (df[at] >= lk["_start"]) & (lk["_end"].isNull() | (df[at] <= lk["_end"]))
     joined = df.join(lk, cond, "left")
     cols = [c for c in df.columns]
     picked = keep_latest(joined.select(*cols, "_code", "_start", (F.col("_k").isNotNull()).alias("_hit")),

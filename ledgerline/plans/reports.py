@@ -88,8 +88,6 @@ def revaluation(balances: DataFrame, accounts: DataFrame, rates: DataFrame) -> D
     snaps = balances.where(F.col("on_date") == F.last_day("on_date")).join(foreign, "account_rk", "left_semi")
     prev = snaps.select("account_rk", F.col("on_date").alias("p"), F.last_day(F.add_months("on_date", 1)).alias("month_end"),
                         "currency_rk", "balance_out")
-    cur = snaps.select("account_rk", F.col("on_date").alias("month_end"))
-    pairs = cur.join(prev, ["account_rk", "month_end"], "inner")
     r = rates.select(F.col("currency_rk").alias("r_rk"), F.col("reduced_cource").alias("r_rate"),
                      F.col("data_actual_date").alias("r_start"), F.col("data_actual_end_date").alias("r_end"))
 
@@ -99,7 +97,7 @@ def revaluation(balances: DataFrame, accounts: DataFrame, rates: DataFrame) -> D
         picked = keep_latest(j.select(*cols, "r_rate", "r_start"), cols, [F.col("r_start")])
         return picked.withColumnRenamed("r_rate", name).drop("r_start")
 
-    with_rates = rate_at(rate_at(pairs, "p", "rate_p"), "month_end", "rate_e")
+    with_rates = rate_at(rate_at(prev, "p", "rate_p"), "month_end", "rate_e")
     value = F.round(F.col("balance_out") * (F.col("rate_e") - F.col("rate_p")), 2).cast("decimal(38,2)")
     return with_rates.select("account_rk", "month_end", value.alias("revaluation"))
 

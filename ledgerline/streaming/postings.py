@@ -44,8 +44,10 @@ def delivery_stream(spark: SparkSession, landing: str, glob: Optional[str] = Non
 
 
 def _log_loads(wh: Warehouse, batch: DataFrame) -> None:
-    for _ in batch.select("load_id").distinct().orderBy("load_id").collect():
-        wh.log_load(POSTING.name, "FINISH", "INFO")
+    """One FINISH row per delivery of the batch, appended in one write."""
+    wh.append("logs", "load_logs", batch.select("load_id").distinct().select(
+        F.current_timestamp().cast("timestamp_ntz").alias("action_datetime"), F.lit(POSTING.name).alias("source"),
+        F.lit("FINISH").alias("action"), F.lit("INFO").alias("log_type")))
 
 
 def posting_load_stream(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
@@ -142,11 +144,15 @@ def _stream_warehouse(spark: SparkSession, source_dir: str, name: str) -> tuple:
     return wh, f"{wh.root}/_checkpoint"
 
 
+def posting_deliveries(source_dir: str) -> str:
+    """The delivered posting table as a pattern, which fits one file as well as a folder of files."""
+    return f"{source_dir.rstrip('/')}/ft_posting_f*.parquet"
+
+
 def run_streaming_posting_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the delivered posting table into the detail table; restartable from its checkpoint."""
     wh, checkpoint = _stream_warehouse(spark, source_dir, "posting_load")
-    q = posting_load_stream(spark, source_dir, wh, checkpoint,
-                            glob="ft_posting_f*.parquet")
+    q = posting_load_stream(spark, posting_deliveries(source_dir), wh, checkpoint)
     q.awaitTermination()
     return wh.read("ds", POSTING.name).select(*POSTING.columns)
 
@@ -154,16 +160,14 @@ def run_streaming_posting_load(spark: SparkSession, source_dir: str) -> DataFram
 def run_streaming_daily_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     wh, checkpoint = _stream_warehouse(spark, source_dir, "daily_turnover")
     detail = DetailTables(spark, source_dir)
-    q = turnover_stream(spark, source_dir, wh, detail, checkpoint,
-                        glob="ft_posting_f*.parquet")
+    q = turnover_stream(spark, posting_deliveries(source_dir), wh, detail, checkpoint)
     q.awaitTermination()
     return wh.read("dm", TURNOVER_MART.name).select(*TURNOVER_COLUMNS)
 
 
 def run_late_arrival_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     wh, checkpoint = _stream_warehouse(spark, source_dir, "late_arrivals")
-    q = late_arrival_stream(spark, source_dir, wh, checkpoint,
-                            glob="ft_posting_f*.parquet")
+    q = late_arrival_stream(spark, posting_deliveries(source_dir), wh, checkpoint)
     q.awaitTermination()
     return wh.read("dm", "posting_arrivals_hourly")
 
@@ -172,6 +176,6 @@ def run_streaming_report_refresh(spark: SparkSession, source_dir: str) -> DataFr
     """Stream the posting deliveries; returns the Form 101 of every month they touched."""
     wh, checkpoint = _stream_warehouse(spark, source_dir, "report_refresh")
     detail = DetailTables(spark, source_dir)
-    q = report_refresh_stream(spark, source_dir, wh, detail, checkpoint, glob="ft_posting_f*.parquet")
+    q = report_refresh_stream(spark, posting_deliveries(source_dir), wh, detail, checkpoint)
     q.awaitTermination()
     return wh.read("dm", "dm_f101_round_f").select(*REPORT_COLUMNS)

@@ -17,9 +17,10 @@ import datetime as _dt
 import hashlib
 import os
 import re
+import uuid
 from typing import Iterable, Optional, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,12 +69,15 @@ class Warehouse:
         return cls(spark, warehouse_root(spark))
 
     @classmethod
-    def for_source(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
-        """A warehouse of its own for the data set in ``source_dir``."""
+    def for_source(cls, spark: SparkSession, source_dir: str, job: str = "") -> "Warehouse":
+        """A warehouse of its own for the data set in ``source_dir``, or for one job on it.
+
+        Jobs that keep tables of the same name can then run side by side.
+        """
         path = source_dir.rstrip("/")
         base = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(path) or "data")
         digest = hashlib.sha1(path.encode()).hexdigest()[:8]
-        return cls(spark, os.path.join(warehouse_root(spark), f"{base}-{digest}"))
+        return cls(spark, os.path.join(warehouse_root(spark), f"{base}-{digest}", job))
 
     # ------------------------------------------------------------------ paths
     def path(self, layer: str, name: str) -> str:
@@ -105,25 +109,43 @@ class Warehouse:
 
     def overwrite(self, layer: str, name: str, df: DataFrame,
                   partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the whole table with ``df`` and return the table as stored."""
+        """Replace the whole table with ``df`` and return the table as stored.
+
+        The rows are written to a new place, which takes the table's place only
+        when it is complete: a write that stops halfway leaves the table as it
+        was. What the table held before is moved to ``_replaced``.
+        """
         writer = df
         if partition_by:
             writer = self._clustered(df, partition_by, cluster_by)
         w = writer.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(self.path(layer, name))
-        self._forget(layer, name)
+        self._publish(layer, name, w)
         return self.read(layer, name)
 
+    def _publish(self, layer: str, name: str, writer: DataFrameWriter) -> None:
+        run_id = uuid.uuid4().hex
+        staging = f"{self.root}/_staging/{layer}/{name}/{run_id}"
+        writer.option("partitionOverwriteMode", "static").parquet(staging)
+        self._forget(layer, name)
+        if self.exists(layer, name):
+            self._move(self.path(layer, name), f"{self.root}/_replaced/{layer}/{name}/{run_id}")
+        self._move(staging, self.path(layer, name))
+
+    def _move(self, source: str, target: str) -> None:
+        fs, jtarget = self._fs(target)
+        fs.mkdirs(jtarget.getParent())
+        if not fs.rename(self._fs(source)[1], jtarget):
+            raise OSError(f"could not move {source} to {target}")
+
     def reset(self, layer: str, name: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table empty with ``schema``, or empty it (before a full reload)."""
         empty = self.spark.createDataFrame([], schema)
         w = empty.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(self.path(layer, name))
-        self._forget(layer, name)
+        self._publish(layer, name, w)
 
     def append(self, layer: str, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(layer, name))
@@ -158,7 +180,7 @@ class Warehouse:
         data_cols = [c for c in df.columns if c not in partition_by]
         ordered = df.select(*data_cols, *partition_by)
         table = self._register(layer, name, ordered.schema, partition_by)
-        view = f"_slice_{hashlib.sha1(table.encode()).hexdigest()[:8]}"
+        view = f"_slice_{uuid.uuid4().hex}"
         ordered.select(*data_cols).createOrReplaceTempView(view)
         spec = ", ".join(f"`{c}` = {_sql_literal(v)}" for c, v in zip(partition_by, values))
         self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {view}")
@@ -183,7 +205,7 @@ class Warehouse:
             return self._stored_slices(layer, name, partition_by, slices)
         data_cols = [c for c in df.columns if c not in partition_by]
         ordered = df.select(*data_cols, *partition_by)
-        run_id = _dt.datetime.now().strftime("%Y%m%d%H%M%S%f")
+        run_id = uuid.uuid4().hex
         staging = f"{self.root}/_staging/{layer}/{name}/{run_id}"
         (self._clustered(ordered, partition_by, cluster_by).write.mode("overwrite")
          .partitionBy(*partition_by).parquet(staging))
@@ -200,7 +222,7 @@ class Warehouse:
                 self.spark.conf.set(mode_key, previous)
         empty = [s for s in slices if s not in written]
         if empty:
-            empty_view = f"_empty_{hashlib.sha1(table.encode()).hexdigest()[:8]}"
+            empty_view = f"_empty_{uuid.uuid4().hex}"
             data_schema = T.StructType([f for f in ordered.schema.fields if f.name not in partition_by])
             self.spark.createDataFrame([], data_schema).createOrReplaceTempView(empty_view)
             for values in empty:

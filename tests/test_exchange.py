@@ -47,7 +47,9 @@ def test_import_rejects_whole_file(spark, scratch):
     assert [r.file_name for r in copy] == ["report_a.csv", "report_a.csv"]
     assert copy[0].chapter == "А" and copy[0].bal_out_total == D("1")
     logs = [r.action for r in wh.read("logs", "io_logs").orderBy("action_datetime").collect()]
-    assert logs == ["Start", "End"]
+    assert logs == ["Start", "ERROR", "ERROR", "End"]
+    again = exchange.import_reports(wh, df.where("file_name = 'report_b.csv'")).collect()
+    assert again == copy  # a delivery without a good file leaves the earlier copy
 
 
 def test_round_trip_is_identity(spark, scratch):
@@ -65,7 +67,7 @@ def test_full_load_audit(spark, scratch):
                                            "currency_code string, code_iso_char string"),):
         spark.createDataFrame([(1, dt.date(2010, 1, 1), None, "810", "RUR")], schema).write.mode(
             "overwrite").parquet(f"{folder}/{name}.parquet")
-    wh = Warehouse.for_source(spark, folder)
+    wh = Warehouse.for_source(spark, folder, "load_all")
     rows = load.run_load_audit(spark, folder).collect()
     assert len(rows) == 7
     assert (rows[0].source, rows[0].action, rows[0].log_type) == ("all", "START", "INFO")
