@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 SCHEMA = "doc_id long, start long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
 #: Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 #: Open sequences of a task before it pours them together.
 OPEN_SEQUENCES = 4096
 #: Pieces handed back to Spark at a time.
