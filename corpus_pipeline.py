@@ -16,8 +16,7 @@ from ledgerline.llm.line_spread import remove_boilerplate
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.quality_rules import keep_good_documents
 from ledgerline.llm.set_join import keep_one_of_each_group
-from ledgerline.llm.shared_tables import stored
-from ledgerline.session import checkpoint_dir
+from ledgerline.llm.shared_tables import prepare, stored
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -27,29 +26,31 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the base rules or the learned rules reject."""
-    checkpoint_dir(spark)
+    prepare(spark)
     return keep_good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that many sources share."""
-    checkpoint_dir(spark)
+    prepare(spark)
     return _measured(remove_boilerplate(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of similar ones."""
-    checkpoint_dir(spark)
+    prepare(spark)
     return keep_one_of_each_group(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of benchmark items, and drop documents that consist of them."""
+    prepare(spark)
     return _measured(remove_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of training sequences."""
+    prepare(spark)
     return pack_documents(docs)
 
 
@@ -64,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of ``sf_dir``."""
-    checkpoint_dir(spark)
+    prepare(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))

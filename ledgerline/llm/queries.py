@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from ledgerline.llm import (decontamination, line_spread, packing, page_text, quality_rules, quality_vote,
                             repeated_text, set_join, toxicity, url_filter)
 from ledgerline.llm.labelled_sample import fold
-from ledgerline.session import checkpoint_dir
+from ledgerline.llm.shared_tables import prepare
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    checkpoint_dir(spark)
+    prepare(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

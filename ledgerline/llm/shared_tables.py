@@ -9,6 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.session import checkpoint_dir
 
 
+#: Rows that Spark hands to Python at a time; texts are long, and each worker holds a few batches.
+BATCH_ROWS = 1000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Session settings that the corpus jobs need: a checkpoint folder and small Arrow batches."""
+    checkpoint_dir(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def shared_path(spark: SparkSession, name: str) -> str:
     """A new path under the session's checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

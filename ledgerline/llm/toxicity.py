@@ -159,7 +159,7 @@ def _shared_counts(documents: DataFrame, keys: np.ndarray) -> np.ndarray:
                 for n in range(1, LETTERS + 2):
                     place = _find(known.value, table[rows, n])
                     rows, place = rows[place >= 0], place[place >= 0]
-                    total += np.bincount(place, minlength=len(total))
+                    np.add.at(total, place, 1)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["place", "n"])
 
