@@ -1,8 +1,7 @@
 """Remove boilerplate lines: lines that stand on many different sites.
 
-A line with fewer occurrences than ``SITES`` cannot stand on so many sites, so
-a plain count goes first. The others get a HyperLogLog sketch of their sites,
-merged from what each task has seen. Where a sketch's estimate lies too near
+Each line gets a HyperLogLog sketch of its sites, merged from what each task has
+seen. Lines with fewer occurrences than ``SITES`` are done with then. Where a sketch's estimate lies too near
 the limit to tell, the line's sites are counted exactly. The document with the
 smallest id keeps a boilerplate line, so nothing is lost altogether.
 """
@@ -30,13 +29,14 @@ def _line_hashes(documents: DataFrame, site: str) -> DataFrame:
 def boilerplate_lines(documents: DataFrame, site: str = "source", sites: int = SITES) -> DataFrame:
     """Hashes of the lines on at least ``sites`` sites, with the smallest id of a document that has each."""
     lines = _line_hashes(documents, site).where("site IS NOT NULL")
-    frequent = (lines.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("keeper"))
-                .where(F.col("n") >= sites).select("line", "keeper"))
-    spread = (lines.join(frequent, "line").groupBy("line")
-              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("about"),
-                   F.first("keeper").alias("keeper")).checkpoint())
+    spread = (lines.groupBy("line")
+              .agg(F.count("*").alias("n"), F.min("doc_id").alias("keeper"),
+                   F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
+              .where(F.col("n") >= sites)
+              .select("line", "keeper", F.hll_sketch_estimate("sketch").alias("about")).checkpoint())
     near = spread.where(F.abs(F.col("about") - sites) <= F.greatest(F.lit(1.0), F.lit(MARGIN * sites)))
-    exact = (lines.join(near.select("line"), "line").select("line", "site").distinct()
+    # Sites first become distinct in each task, so that a line of very many documents is no heavy join key.
+    exact = (lines.select("line", "site").distinct().join(near.select("line"), "line")
              .groupBy("line").agg(F.count("*").alias("exact")))
     return (spread.join(exact, "line", "left").where(F.coalesce("exact", "about") >= sites)
             .select("line", "keeper"))
