@@ -47,7 +47,9 @@ def beginnings(texts: scan.Scan, start: np.ndarray, end: np.ndarray) -> np.ndarr
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Positions of the wanted values in sorted keys, -1 where they are missing."""
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    order = np.argsort(wanted)  # an ordered search reads the keys from front to back, which is much faster
+    place = np.empty(len(wanted), np.int64)
+    place[order] = np.minimum(np.searchsorted(keys, wanted[order]), len(keys) - 1)
     return np.where(keys[place] == wanted, place, -1)
 
 
