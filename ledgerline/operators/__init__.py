@@ -1,2 +1,2 @@
 """Reusable DataFrame operators: point-in-time joins, de-duplication,
-posting legs, merges, surrogate keys and skew-aware joins."""
+posting legs, merges, and surrogate keys."""

@@ -41,12 +41,14 @@ class AmbiguousMatch(ValueError):
 
 
 def merge_update(target: DataFrame, source: DataFrame, on: Sequence[str], set_cols: Sequence[str],
-                 check_unique: bool = True) -> DataFrame:
+                 check_unique: bool = True, when: str = "true",
+                 assignments: Optional[dict[str, str]] = None) -> DataFrame:
     """Matched target rows take ``set_cols`` from the source; nothing is inserted.
 
-    When ``check_unique`` is set, a key that matches more than one
-    distinct source row raises ``AmbiguousMatch`` (one aggregate, only a
-    count reaches the driver).
+    ``when`` and ``assignments`` are as ``update_when`` and ``assignments`` of
+    ``merge``, over the key and ``set_cols`` of the source. When
+    ``check_unique`` is set, a key that matches more than one distinct source
+    row raises ``AmbiguousMatch`` (one aggregate, only a count reaches the driver).
     """
     src = source.select(*on, *set_cols).distinct()
     if check_unique:
@@ -54,33 +56,32 @@ def merge_update(target: DataFrame, source: DataFrame, on: Sequence[str], set_co
         matched_dup = dup.join(target.select(*on).distinct(), list(on), "left_semi").limit(1).count()
         if matched_dup:
             raise AmbiguousMatch(f"a key of {list(on)} matches more than one source row")
-    s = src.select(*on, *[F.col(c).alias(f"_new_{c}") for c in set_cols], F.lit(True).alias("_matched"))
-    joined = target.join(s, list(on), "left")
-    out = [F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-           if c in set_cols else F.col(c) for c in target.columns]
-    return joined.select(*out)
+    return merge(target, src, on, set_cols, insert=False, update_when=when, assignments=assignments)
 
 
 def merge(target: DataFrame, source: DataFrame, on: Sequence[str], update_cols: Sequence[str],
-          insert: bool = True) -> DataFrame:
+          insert: bool = True, update_when: str = "true", insert_when: str = "true",
+          assignments: Optional[dict[str, str]] = None) -> DataFrame:
     """Update matched rows' ``update_cols`` from the source and insert unmatched source rows.
 
-    One full outer join on the key; nothing is deleted. ``source`` should
-    hold one row per key.
+    Each clause has a SQL condition over the target row ``t`` and the source
+    row ``s``; a row for which it is not true is left as it was, or left out.
+    ``assignments`` gives updated rows further values, as SQL by column name.
+    One outer join on the key; nothing is deleted. ``source`` should hold one
+    row per key.
     """
-    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in target.columns], F.lit(True).alias("_in_t"))
-    s = source.select(*[F.col(c).alias(f"_s_{c}") for c in target.columns], F.lit(True).alias("_in_s"))
-    cond = None
-    for k in on:
-        term = t[f"_t_{k}"] == s[f"_s_{k}"]
-        cond = term if cond is None else cond & term
-    joined = t.join(s, cond, "full_outer" if insert else "left")
-    cols = []
-    for c in target.columns:
-        if c in on:
-            cols.append(F.coalesce(F.col(f"_t_{c}"), F.col(f"_s_{c}")).alias(c) if insert else F.col(f"_t_{c}").alias(c))
-        elif c in update_cols:
-            cols.append(F.when(F.col("_in_s"), F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c))
-        else:
-            cols.append(F.when(F.col("_in_t"), F.col(f"_t_{c}")).otherwise(F.col(f"_s_{c}")).alias(c))
-    return joined.select(*cols)
+    t = target.withColumn("_in_t", F.lit(True)).alias("t")
+    s = source.withColumn("_in_s", F.lit(True)).alias("s")
+    same_key = F.expr(" AND ".join(f"t.`{k}` = s.`{k}`" for k in on))
+    joined = t.join(s, same_key, "full_outer" if insert else "left")
+    if insert:
+        joined = joined.where(f"t._in_t OR ({insert_when})")
+    new = {c: f"s.`{c}`" for c in update_cols} | (assignments or {})
+
+    def value(c: str) -> Column:
+        cases = f"WHEN t._in_t IS NULL THEN s.`{c}` " if insert else ""
+        if c in new:
+            cases += f"WHEN t._in_t AND s._in_s AND ({update_when}) THEN {new[c]} "
+        return F.expr(f"CASE {cases}ELSE t.`{c}` END" if cases else f"t.`{c}`").alias(c)
+
+    return joined.select(*map(value, target.columns))

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date
 from ..functions.money import is_local
 from ..operators.legs import posting_legs
-from ..operators.skew import salted_join
 from ..operators.temporal import holds
 from ..sources.tables import read_source
 from ..specs import POSTING
 from .load import DetailTables
-from .marts import _hot, account_turnover, legs_in_local_currency
+from .marts import account_turnover, legs_in_local_currency
 
 
 def daily_gap(turnover: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def daily_gap(turnover: DataFrame) -> DataFrame:
     return t.withColumn("gap", (F.col("total_debet") - F.col("total_credit")).cast("decimal(34,8)"))
 
 
-def unmatched_legs(postings: DataFrame, accounts: DataFrame, hot: dict) -> DataFrame:
+def unmatched_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Legs with no account version valid on their day; reason UNKNOWN_ACCOUNT if the
     account has no version at all, else NOT_VALID_ON_DATE."""
     legs = posting_legs(postings)
@@ -33,8 +32,7 @@ def unmatched_legs(postings: DataFrame, accounts: DataFrame, hot: dict) -> DataF
                                F.col("data_actual_date").alias("v_start"),
                                F.col("data_actual_end_date").alias("v_end"))
     cond = (legs["account_rk"] == versions["v_account_rk"]) & holds(legs["oper_date"], versions["v_start"], versions["v_end"])
-    dropped = salted_join(legs, versions, "account_rk", "v_account_rk", cond, "left_anti", hot,
-                          spread=["oper_date", "credit_account_rk", "debet_account_rk", "side"])
+    dropped = legs.join(versions, cond, "left_anti")
     known = accounts.select(F.col("account_rk").alias("_known")).distinct()
     flagged = dropped.join(known, dropped["account_rk"] == known["_known"], "left")
     return flagged.select(
@@ -42,9 +40,9 @@ def unmatched_legs(postings: DataFrame, accounts: DataFrame, hot: dict) -> DataF
         F.when(F.col("_known").isNull(), F.lit("UNKNOWN_ACCOUNT")).otherwise(F.lit("NOT_VALID_ON_DATE")).alias("reason"))
 
 
-def missing_rate_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame, hot: dict) -> DataFrame:
+def missing_rate_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Legs of foreign-currency versions converted at rate 1 because no rate holds their day."""
-    legs = legs_in_local_currency(postings, accounts, rates, hot=hot, extra=("currency_code",))
+    legs = legs_in_local_currency(postings, accounts, rates, extra=("currency_code",))
     return (legs.where(F.col("rate").isNull() & ~is_local(F.col("currency_code")))
             .select("oper_date", "account_rk", "side", "currency_rk", "amount"))
 
@@ -122,7 +120,7 @@ def late_postings(raw: DataFrame, days: int = 7) -> DataFrame:
         F.max(lag).cast("int").alias("max_lag_days"), F.min("oper_date").alias("oldest_oper_date"))
 
 
-def balance_reconciliation(postings: DataFrame, balances: DataFrame, accounts: DataFrame, hot: dict) -> DataFrame:
+def balance_reconciliation(postings: DataFrame, balances: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each month-end snapshot against the previous month end rolled forward by the month's
     postings in the account's own currency: side 'A' adds debits and subtracts credits,
     'P' the reverse. ``difference`` = actual - expected; NULL where the side is neither."""
@@ -134,8 +132,7 @@ def balance_reconciliation(postings: DataFrame, balances: DataFrame, accounts: D
                                F.col("data_actual_date").alias("v_start"),
                                F.least("data_actual_end_date", taken_over).alias("v_end"))
     cond = (legs["account_rk"] == versions["v_account_rk"]) & holds(legs["oper_date"], versions["v_start"], versions["v_end"])
-    matched = salted_join(legs, versions, "account_rk", "v_account_rk", cond, "inner", hot,
-                          spread=["oper_date", "side", "amount"])
+    matched = legs.join(versions, cond, "inner")
     moves = (matched.withColumn("month_end", F.last_day("oper_date"))
              .groupBy("account_rk", "month_end")
              .agg(F.sum(F.when(F.col("side") == "D", F.col("amount"))).alias("debit"),
@@ -161,17 +158,17 @@ def balance_reconciliation(postings: DataFrame, balances: DataFrame, accounts: D
 # --------------------------------------------------------------------- jobs
 def run_daily_debit_credit_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     d = DetailTables(spark, source_dir)
-    return daily_gap(account_turnover(d.postings, d.accounts, d.rates, hot=_hot(spark, d)))
+    return daily_gap(account_turnover(d.postings, d.accounts, d.rates))
 
 
 def run_unmatched_posting_legs(spark: SparkSession, source_dir: str) -> DataFrame:
     d = DetailTables(spark, source_dir)
-    return unmatched_legs(d.postings, d.accounts, _hot(spark, d))
+    return unmatched_legs(d.postings, d.accounts)
 
 
 def run_missing_rate_legs(spark: SparkSession, source_dir: str) -> DataFrame:
     d = DetailTables(spark, source_dir)
-    return missing_rate_legs(d.postings, d.accounts, d.rates, _hot(spark, d))
+    return missing_rate_legs(d.postings, d.accounts, d.rates)
 
 
 def run_overlapping_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -197,7 +194,7 @@ def run_late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_balance_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     d = DetailTables(spark, source_dir)
-    return balance_reconciliation(d.postings, d.balances, d.accounts, _hot(spark, d))
+    return balance_reconciliation(d.postings, d.balances, d.accounts)
 
 
 def report_invariants(report: DataFrame) -> DataFrame:

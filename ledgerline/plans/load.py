@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dedup import consolidate, keep_first, keep_latest, nulls_greatest
+from ..operators.merge import upsert
 from ..sources.tables import read_source
 from ..specs import ACCOUNT, BALANCE, CURRENCY, LEDGER, POSTING, RATE_TABLE, TableSpec
 from ..warehouse import Warehouse
@@ -58,9 +59,23 @@ def split_valid(df: DataFrame, spec: TableSpec) -> tuple:
 
 
 # --------------------------------------------------------------- pure plans
-def posting_rows(raw: DataFrame) -> tuple:
+def latest_delivery(rows: DataFrame) -> DataFrame:
+    """The amounts of the greatest ``load_id`` for every posting key, with that ``load_id``.
+
+    Each amount is picked by itself: load_id is unique within a key, so this is
+    exact, keeps a NULL amount of the latest delivery, and runs as a hash
+    aggregate (a struct-valued pick would need a sort aggregate).
+    """
+    return rows.groupBy(*POSTING.key).agg(
+        F.max_by("credit_amount", "load_id").alias("credit_amount"),
+        F.max_by("debet_amount", "load_id").alias("debet_amount"), F.max("load_id").alias("load_id"))
+
+
+def posting_rows(raw: DataFrame, with_load: bool = False) -> tuple:
     """Postings as loaded: per delivery, rows of a key summed; the latest delivery wins.
 
+    ``with_load`` keeps the ``load_id`` that each row comes from.
+
     One shuffle on the posting key: the rows are hash-partitioned by
     (oper_date, credit, debet), so both the per-delivery sum and the
     latest-delivery pick run in that partitioning without a second
@@ -71,13 +86,8 @@ def posting_rows(raw: DataFrame) -> tuple:
     keys = list(POSTING.key)
     per_load = consolidate(good.repartition(*keys), keys + ["load_id"],
                            ["credit_amount", "debet_amount"])
-    # After consolidation load_id is unique within a key, so picking each amount by the
-    # greatest load_id is exact; it keeps a NULL amount of the latest delivery, and it
-    # runs as a hash aggregate (a struct-valued pick would need a sort aggregate).
-    latest = per_load.groupBy(*keys).agg(
-        F.max_by("credit_amount", "load_id").alias("credit_amount"),
-        F.max_by("debet_amount", "load_id").alias("debet_amount"))
-    return latest.select(*POSTING.columns), bad
+    columns = [*POSTING.columns, "load_id"] if with_load else POSTING.columns
+    return latest_delivery(per_load).select(*columns), bad
 
 
 def balance_rows(raw: DataFrame) -> tuple:
@@ -235,26 +245,31 @@ def load_all(wh: Warehouse, source: DetailTables) -> DataFrame:
     return logs.where(F.col("action_datetime") >= since).orderBy("action_datetime")
 
 
-def apply_deliveries(wh: Warehouse, deliveries: DataFrame, quarantine: str = "ft_posting_f_reload") -> list:
+def apply_deliveries(wh: Warehouse, deliveries: DataFrame, quarantine: str = "ft_posting_f_reload",
+                     in_load_order: bool = False) -> list:
     """Apply posting deliveries on top of the stored posting table; returns the days touched.
 
     The deliveries are consolidated by the load rules (the latest delivery
     winning within them); their keys replace the stored ones. Only the day
     slices they touch are rewritten, so a late or corrected delivery costs
     the size of its days, not of the table. Applying the same deliveries
-    again gives the same table.
+    again gives the same table. With ``in_load_order`` the table remembers the
+    delivery of each row, and a delivery changes only keys that no later one
+    has set, so deliveries may arrive in any order.
     """
-    good, bad = posting_rows(deliveries)
+    good, bad = posting_rows(deliveries, in_load_order)
     wh.quarantine(quarantine, bad, mode="append")
     days = sorted(r[0] for r in good.select("oper_date").distinct().collect())
     if not days:
         return []
     if wh.exists("ds", POSTING.name):
-        current = wh.read("ds", POSTING.name).where(F.col("oper_date").isin(*days)).select(*POSTING.columns)
-        kept = current.join(good.select(*POSTING.key), list(POSTING.key), "left_anti")
-        merged = kept.unionByName(good.select(*POSTING.columns))
+        current = wh.read("ds", POSTING.name).where(F.col("oper_date").isin(*days)).select(*good.columns)
+        if in_load_order:
+            merged = latest_delivery(current.unionByName(good)).select(*good.columns)
+        else:
+            merged = upsert(current, good, POSTING.key)
     else:
-        merged = good.select(*POSTING.columns)
+        merged = good
     wh.replace_slices("ds", POSTING.name, merged, POSTING.partition_by, [(d,) for d in days],
                       cluster_by=POSTING.key)
     return days

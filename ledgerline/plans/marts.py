@@ -29,9 +29,10 @@ monthly reports is one Spark job rather than a loop of jobs.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Optional, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, calendar_months, days_between, prev_month_end
@@ -39,7 +40,6 @@ from ..functions.money import is_local, round8, thousands, to_local, zero
 from ..functions.text import ledger_code
 from ..operators.dedup import keep_latest
 from ..operators.legs import posting_legs
-from ..operators.skew import hot_key_rows, hot_keys, salted_join
 from ..operators.temporal import holds
 from ..specs import MART, OPEN_END, REPORT, REPORT_COLUMNS, TURNOVER_MART
 from ..warehouse import Warehouse
@@ -67,9 +67,18 @@ def _explode_periods(df: DataFrame, keep: Column, periods: Sequence[tuple]) -> D
 
 
 # ------------------------------------------------------------ daily turnover
+def open_intervals_closed(rates: DataFrame) -> DataFrame:
+    """Rates whose open intervals end on the day before the next interval of the currency starts.
+
+    The last open interval of a currency never ends. Intervals with an end keep it.
+    """
+    following = F.lead("data_actual_date").over(Window.partitionBy("currency_rk").orderBy("data_actual_date"))
+    return rates.withColumn("data_actual_end_date", F.coalesce(
+        "data_actual_end_date", F.date_sub(following, 1), F.lit("9999-12-31").cast("date")))
+
+
 def legs_in_local_currency(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
-                           lo=None, hi=None, hot: Optional[dict] = None, extra=(),
-                           rate_open_end: Optional[str] = None) -> DataFrame:
+                           lo=None, hi=None, extra=()) -> DataFrame:
     """Each posting leg with its valid account version and its amount in local currency.
 
     Inner join to the account version (legs without one drop out), left
@@ -77,8 +86,7 @@ def legs_in_local_currency(postings: DataFrame, accounts: DataFrame, rates: Data
     is exact (decimal(33,10)). Overlapping versions or rates give a row
     per match. With ``lo``/``hi`` only postings of those days are read,
     and only versions and rates overlapping them take part. A rate interval
-    with a NULL end holds no day unless ``rate_open_end`` names the date to
-    read it as (opt-in; the default keeps such intervals unmatched).
+    with a NULL end holds no day (see ``open_intervals_closed``).
     """
     if lo is not None:
         postings = postings.where(F.col("oper_date").between(F.lit(as_date(lo)), F.lit(as_date(hi))))
@@ -93,16 +101,14 @@ def legs_in_local_currency(postings: DataFrame, accounts: DataFrame, rates: Data
     if lo is not None:
         lo_d, hi_d = F.lit(as_date(lo)), F.lit(as_date(hi))
         versions = versions.where((F.col("v_start") <= hi_d) & (F.col("v_end") >= lo_d))
-        r_end = F.col("r_end") if rate_open_end is None else F.coalesce("r_end", F.lit(rate_open_end).cast("date"))
-        rate_iv = rate_iv.where((F.col("r_start") <= hi_d) & (r_end >= lo_d))
+        rate_iv = rate_iv.where((F.col("r_start") <= hi_d) & (F.col("r_end") >= lo_d))
     cond = (legs["account_rk"] == versions["v_account_rk"]) & holds(
         legs["oper_date"], versions["v_start"], versions["v_end"])
-    with_version = salted_join(legs, versions, "account_rk", "v_account_rk", cond, "inner",
-                               hot or {}, spread=["oper_date", "side", "amount"])
+    with_version = legs.join(versions, cond, "inner")
     with_rate = with_version.join(
         rate_iv,
         (with_version["v_currency_rk"] == rate_iv["r_currency_rk"])
-        & holds(with_version["oper_date"], rate_iv["r_start"], rate_iv["r_end"], rate_open_end),
+        & holds(with_version["oper_date"], rate_iv["r_start"], rate_iv["r_end"]),
         "left")
     return with_rate.select(
         "oper_date", "account_rk", "side", "account_number",
@@ -111,10 +117,9 @@ def legs_in_local_currency(postings: DataFrame, accounts: DataFrame, rates: Data
 
 
 def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
-                     lo=None, hi=None, hot: Optional[dict] = None,
-                     rate_open_end: Optional[str] = None) -> DataFrame:
+                     lo=None, hi=None) -> DataFrame:
     """The daily turnover mart rows, optionally for the days [lo, hi] only."""
-    legs = legs_in_local_currency(postings, accounts, rates, lo, hi, hot, rate_open_end=rate_open_end)
+    legs = legs_in_local_currency(postings, accounts, rates, lo, hi)
     debit = F.sum(F.when(F.col("side") == "D", F.col("local_amount")))
     credit = F.sum(F.when(F.col("side") == "C", F.col("local_amount")))
     sums = (legs.groupBy("oper_date", "account_rk", "account_number")
@@ -126,24 +131,6 @@ def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
         round8(F.col("c")).alias("credit_amount"), thousands(round8(F.col("c"))).alias("credit_amount_ths"))
 
 
-def posting_hot_accounts(raw_postings: DataFrame, lo=None, hi=None) -> dict:
-    """Accounts whose legs exceed one task's share, from the delivered posting rows.
-
-    Counted on the raw deliveries of the days [lo, hi] (an upper bound of
-    the loaded legs) with map-side combine; see ``operators.skew``.
-    """
-    rows = hot_key_rows(raw_postings)
-    # A key appears at most twice per posting row; a table that small has no hot key.
-    # (The count of an unfiltered Parquet scan is answered from file metadata.)
-    if 2 * raw_postings.count() <= rows:
-        return {}
-    if lo is not None:
-        raw_postings = raw_postings.where(F.col("oper_date").between(F.lit(as_date(lo)), F.lit(as_date(hi))))
-    keys = raw_postings.select(F.inline(F.array(
-        F.struct(F.col("debet_account_rk").alias("k")), F.struct(F.col("credit_account_rk").alias("k")))))
-    return hot_keys(keys, "k", rows)
-
-
 # ------------------------------------------------------------------ Form 101
 def accounts_in_periods(accounts: DataFrame, ledger: DataFrame, periods: Sequence[tuple],
                         versions: str = "latest") -> DataFrame:
@@ -197,7 +184,7 @@ def period_turnover(turnover: DataFrame, scope: DataFrame, periods: Sequence[tup
 
 
 def opening_balances(balances: DataFrame, rates: DataFrame, scope: DataFrame,
-                     periods: Sequence[tuple], rate_open_end: Optional[str] = None) -> DataFrame:
+                     periods: Sequence[tuple]) -> DataFrame:
     """Per period and account in scope: balance at the previous month end, in thousands.
 
     Converted at the rate of the balance row's own currency holding that
@@ -216,7 +203,7 @@ def opening_balances(balances: DataFrame, rates: DataFrame, scope: DataFrame,
         F.col("data_actual_date").alias("r_start"), F.col("data_actual_end_date").alias("r_end"))
     with_rate = in_scope.join(
         rate_iv, (in_scope["currency_rk"] == rate_iv["r_currency_rk"])
-        & holds(in_scope["on_date"], rate_iv["r_start"], rate_iv["r_end"], rate_open_end), "left")
+        & holds(in_scope["on_date"], rate_iv["r_start"], rate_iv["r_end"]), "left")
     return with_rate.select("from_date", "to_date", "account_rk",
                             thousands(to_local(F.col("balance_out"), F.col("rate"))).alias("bal_in"))
 
@@ -246,33 +233,28 @@ def form101(scope: DataFrame, turnover: DataFrame, opening: DataFrame) -> DataFr
 
 
 def trial_balance(detail: DetailTables, periods: Sequence[tuple], versions: str = "latest",
-                  turnover: Optional[DataFrame] = None, hot: Optional[dict] = None,
-                  open_ended_rates: bool = False) -> DataFrame:
+                  turnover: Optional[DataFrame] = None, open_ended_rates: bool = False) -> DataFrame:
     """Form 101 rows for each (from_date, to_date) in ``periods``, as one plan.
 
     ``turnover`` is the daily mart covering the periods; when omitted it
     is computed for just the periods' days. ``open_ended_rates`` reads a
-    rate interval with a NULL end as open (valid up to 2050-12-31).
+    rate interval with a NULL end as valid until the next one starts.
     """
-    rate_open_end = OPEN_END if open_ended_rates else None
     periods = _periods(periods)
     lo, hi = min(a for a, _ in periods), max(b for _, b in periods)
-    accounts, rates = detail.accounts, detail.rates
+    accounts = detail.accounts
+    rates = open_intervals_closed(detail.rates) if open_ended_rates else detail.rates
     if turnover is None:
-        turnover = account_turnover(detail.postings, accounts, rates, lo, hi, hot, rate_open_end)
+        turnover = account_turnover(detail.postings, accounts, rates, lo, hi)
     else:
         turnover = turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
     scope = accounts_in_periods(accounts, detail.ledger, periods, versions)
     moves = period_turnover(turnover, scope, periods)
-    opening = opening_balances(detail.balances, rates, scope, periods, rate_open_end)
+    opening = opening_balances(detail.balances, rates, scope, periods)
     return form101(scope, moves, opening).select(*REPORT_COLUMNS)
 
 
 # --------------------------------------------------------------------- jobs
-def _hot(spark: SparkSession, detail: DetailTables, lo=None, hi=None) -> dict:
-    return posting_hot_accounts(detail.raw("ft_posting_f"), lo, hi)
-
-
 def replace_turnover_days(wh: Warehouse, turnover: DataFrame, lo, hi) -> DataFrame:
     """Replace the mart's day slices lo..hi (emptied days included) with ``turnover``."""
     days = [(d,) for d in days_between(lo, hi)]
@@ -293,14 +275,14 @@ def run_account_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily turnover over the whole posting history, written as the mart (one slice per day)."""
     detail = DetailTables(spark, source_dir)
     wh = Warehouse.for_source(spark, source_dir)
-    mart = account_turnover(detail.postings, detail.accounts, detail.rates, hot=_hot(spark, detail))
+    mart = account_turnover(detail.postings, detail.accounts, detail.rates)
     return wh.overwrite("dm", TURNOVER_MART.name, mart.select(*TURNOVER_MART.columns),
                         TURNOVER_MART.partition_by, TURNOVER_MART.key).select(*TURNOVER_COLUMNS)
 
 
 def run_legs_in_local_currency(spark: SparkSession, source_dir: str) -> DataFrame:
     detail = DetailTables(spark, source_dir)
-    return legs_in_local_currency(detail.postings, detail.accounts, detail.rates, hot=_hot(spark, detail))
+    return legs_in_local_currency(detail.postings, detail.accounts, detail.rates)
 
 
 def run_posting_legs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,8 +295,7 @@ def run_turnover_for_day(spark: SparkSession, source_dir: str, day: str = "2018-
     """Recompute one day of the turnover mart and replace exactly that day's slice."""
     detail = DetailTables(spark, source_dir)
     wh = Warehouse.for_source(spark, source_dir)
-    rows = account_turnover(detail.postings, detail.accounts, detail.rates, day, day,
-                            _hot(spark, detail, day, day))
+    rows = account_turnover(detail.postings, detail.accounts, detail.rates, day, day)
     return replace_turnover_days(wh, rows, day, day)
 
 
@@ -327,7 +308,7 @@ def run_trial_balance(spark: SparkSession, source_dir: str, period=REPORT_PERIOD
     """
     detail = DetailTables(spark, source_dir)
     wh = Warehouse.for_source(spark, source_dir)
-    report = trial_balance(detail, [period], versions, hot=_hot(spark, detail, *period))
+    report = trial_balance(detail, [period], versions)
     if versions == "all":
         return wh.replace_slices("dm", REPORT.name + "_all_versions", report.select(*REPORT.columns),
                                  REPORT.partition_by, _periods([period]), staged=False).select(*REPORT_COLUMNS)
@@ -338,6 +319,14 @@ def run_trial_balance_all_versions(spark: SparkSession, source_dir: str) -> Data
     return run_trial_balance(spark, source_dir, REPORT_PERIOD, versions="all")
 
 
+def run_trial_balance_open_rates(spark: SparkSession, source_dir: str,
+                                 periods=(REPORT_PERIOD, ("2019-12-01", "2019-12-31"))) -> DataFrame:
+    """Form 101 of each period with open rate intervals read as valid; nothing is stored."""
+    detail = DetailTables(spark, source_dir)
+    reports = [trial_balance(detail, [period], open_ended_rates=True) for period in periods]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def run_accounts_in_period(spark: SparkSession, source_dir: str, period=REPORT_PERIOD) -> DataFrame:
     detail = DetailTables(spark, source_dir)
     scope = accounts_in_periods(detail.accounts, detail.ledger, [period])
@@ -359,14 +348,14 @@ def run_opening_balances(spark: SparkSession, source_dir: str, period=REPORT_PER
     return opening_balances(detail.balances, detail.rates, scope, [period]).select("account_rk", "bal_in")
 
 
-def backfill(wh: Warehouse, detail: DetailTables, lo, hi, hot: Optional[dict] = None) -> DataFrame:
+def backfill(wh: Warehouse, detail: DetailTables, lo, hi) -> DataFrame:
     """Rebuild the turnover mart for days lo..hi, then the report of that range.
 
     One turnover plan covers the whole range (one scan of the postings,
     not one per day). Every write replaces whole slices, so repeating the
     backfill, or running it again after a stop, leaves the same tables.
     """
-    rows = account_turnover(detail.postings, detail.accounts, detail.rates, lo, hi, hot)
+    rows = account_turnover(detail.postings, detail.accounts, detail.rates, lo, hi)
     mart = replace_turnover_days(wh, rows, lo, hi)
     report = trial_balance(detail, [(lo, hi)], turnover=mart)
     return replace_reports(wh, report, [(lo, hi)])
@@ -375,7 +364,7 @@ def backfill(wh: Warehouse, detail: DetailTables, lo, hi, hot: Optional[dict] =
 def run_backfill(spark: SparkSession, source_dir: str, period=REPORT_PERIOD) -> DataFrame:
     detail = DetailTables(spark, source_dir)
     wh = Warehouse.for_source(spark, source_dir)
-    return backfill(wh, detail, period[0], period[1], _hot(spark, detail, *period))
+    return backfill(wh, detail, period[0], period[1])
 
 
 def run_monthly_series(spark: SparkSession, source_dir: str, first: str = "2017-01-01",
@@ -384,7 +373,7 @@ def run_monthly_series(spark: SparkSession, source_dir: str, first: str = "2017-
     detail = DetailTables(spark, source_dir)
     wh = Warehouse.for_source(spark, source_dir)
     months = calendar_months(first, last)
-    report = trial_balance(detail, months, hot=_hot(spark, detail))
+    report = trial_balance(detail, months)
     return replace_reports(wh, report, months)
 
 

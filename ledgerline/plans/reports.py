@@ -11,14 +11,13 @@ from ..functions.money import is_local
 from ..functions.text import ledger_code
 from ..operators.dedup import keep_latest
 from ..operators.legs import posting_legs
-from ..operators.skew import salted_join
 from ..operators.temporal import holds
 from ..specs import AMOUNT
 from .load import DetailTables
-from .marts import _hot, account_turnover
+from .marts import account_turnover
 
 
-def ledger_correspondence(postings: DataFrame, accounts: DataFrame, hot: dict) -> DataFrame:
+def ledger_correspondence(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per month, debit ledger and credit ledger: postings and amounts in account currency.
 
     Each leg takes the ledger code of its account version valid on the
@@ -30,8 +29,7 @@ def ledger_correspondence(postings: DataFrame, accounts: DataFrame, hot: dict) -
                                F.col("data_actual_date").alias("v_start"),
                                F.col("data_actual_end_date").alias("v_end"))
     cond = (legs["account_rk"] == versions["v_account_rk"]) & holds(legs["oper_date"], versions["v_start"], versions["v_end"])
-    matched = salted_join(legs, versions, "account_rk", "v_account_rk", cond, "inner", hot,
-                          spread=["oper_date", "credit_account_rk", "debet_account_rk", "side"])
+    matched = legs.join(versions, cond, "inner")
     key = ["oper_date", "credit_account_rk", "debet_account_rk"]
     # One shuffle on the posting key serves the per-leg and the per-posting aggregation.
     per_leg = (matched.repartition(*key).groupBy(*key, "side")
@@ -122,12 +120,12 @@ def amount_quantiles(postings: DataFrame, accuracy: int = 10_000) -> DataFrame:
 # --------------------------------------------------------------------- jobs
 def run_ledger_correspondence(spark: SparkSession, source_dir: str) -> DataFrame:
     d = DetailTables(spark, source_dir)
-    return ledger_correspondence(d.postings, d.accounts, _hot(spark, d))
+    return ledger_correspondence(d.postings, d.accounts)
 
 
 def run_top_accounts_by_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     d = DetailTables(spark, source_dir)
-    return top_accounts(account_turnover(d.postings, d.accounts, d.rates, hot=_hot(spark, d)))
+    return top_accounts(account_turnover(d.postings, d.accounts, d.rates))
 
 
 def run_currency_exposure(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from ..operators.merge import merge, merge_insert, merge_update
 from ..sources.tables import read_source
 from ..specs import ACCOUNT, BALANCE, POSTING, RATE_TABLE
 from ..warehouse import Warehouse
-from .load import DetailTables, account_rows, balance_rows, rate_rows
+from .load import DetailTables, account_rows, balance_rows, posting_rows, rate_rows
 from .marts import account_turnover
 
 
@@ -57,7 +57,39 @@ def ledger_month_summary(turnover: DataFrame) -> DataFrame:
                  F.sum("credit_amount").cast("decimal(33,8)").alias("credit_amount")))
 
 
+def merge_corrections(postings: DataFrame, delivery: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Postings corrected by a later delivery, each row with what happened to it.
+
+    A posting takes the delivery's amounts only if both are there, and keeps
+    its former ones as ``previous_*``. A new posting enters only if both its
+    accounts are known.
+    """
+    previous = ("previous_credit_amount", "previous_debet_amount")
+    extra = [F.lit(None).cast("decimal(18,2)").alias(c) for c in previous]
+    known = accounts.select("account_rk").distinct()
+    source = delivery.select("*", F.lit("inserted").alias("change"), *extra)
+    for side in ("credit", "debet"):
+        ids = known.select(F.col("account_rk").alias(f"{side}_account_rk"), F.lit(True).alias(f"{side}_known"))
+        source = source.join(ids, f"{side}_account_rk", "left")
+    return merge(
+        postings.select("*", F.lit("kept").alias("change"), *extra), source, list(POSTING.key),
+        ["credit_amount", "debet_amount"],
+        update_when="s.credit_amount IS NOT NULL AND s.debet_amount IS NOT NULL",
+        insert_when="s.credit_known AND s.debet_known",
+        assignments={"change": "'updated'", "previous_credit_amount": "t.credit_amount",
+                     "previous_debet_amount": "t.debet_amount"})
+
+
 # --------------------------------------------------------------------- jobs
+def run_merge_posting_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the latest posting delivery into the postings of all earlier ones; writes the merged table."""
+    wh = Warehouse.for_source(spark, source_dir, "posting_corrections")
+    earlier, latest = split_latest_delivery(read_source(spark, source_dir, POSTING.name))
+    merged = merge_corrections(posting_rows(earlier)[0], posting_rows(latest)[0],
+                               DetailTables(spark, source_dir).accounts)
+    return wh.overwrite("ds", POSTING.name, merged, POSTING.partition_by, POSTING.key).select(*merged.columns)
+
+
 def run_merge_insert_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.for_source(spark, source_dir)
     earlier, latest = split_latest_delivery(read_source(spark, source_dir, "md_account_d"))

@@ -4,8 +4,9 @@ Deliveries land as Parquet files in a folder; the file source picks up
 new files, and each micro-batch is applied with ``foreachBatch``:
 
 * the batch's deliveries are consolidated (sum per key within a
-  delivery, the latest delivery winning) and upserted into the detail
-  posting table by replacing only the day slices they touch;
+  delivery, the greatest load_id winning) and upserted into the detail
+  posting table by replacing only the day slices they touch; a key keeps
+  the amounts of its greatest load_id, in whatever order loads land;
 * for the turnover stream, the touched days of the mart are then
   recomputed from the detail table and replaced (emptied days cleared),
   so late and corrected rows re-open their days however old.
@@ -44,17 +45,20 @@ def delivery_stream(spark: SparkSession, landing: str, glob: Optional[str] = Non
 
 
 def _log_loads(wh: Warehouse, batch: DataFrame) -> None:
-    """One FINISH row per delivery of the batch, appended in one write."""
-    wh.append("logs", "load_logs", batch.select("load_id").distinct().select(
+    """One FINISH row with the load_id of each delivery not logged before, appended in one write."""
+    loads = batch.select("load_id").distinct()
+    if wh.exists("logs", "load_logs"):
+        loads = loads.join(wh.read("logs", "load_logs"), "load_id", "left_anti")
+    wh.append("logs", "load_logs", loads.select(
         F.current_timestamp().cast("timestamp_ntz").alias("action_datetime"), F.lit(POSTING.name).alias("source"),
-        F.lit("FINISH").alias("action"), F.lit("INFO").alias("log_type")))
+        F.lit("FINISH").alias("action"), F.lit("INFO").alias("log_type"), "load_id"))
 
 
 def posting_load_stream(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
                         glob: Optional[str] = None, files_per_batch: Optional[int] = None):
     """Start the streaming posting load; returns the StreamingQuery (trigger: available now)."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        _apply(wh, batch, quarantine="ft_posting_f_stream")
+        _apply(wh, batch, quarantine="ft_posting_f_stream", in_load_order=True)
         _log_loads(wh, batch)
 
     return (delivery_stream(spark, landing, glob, files_per_batch).writeStream
@@ -68,7 +72,7 @@ def turnover_stream(spark: SparkSession, landing: str, wh: Warehouse, detail: De
     accounts, rates = detail.accounts, detail.rates
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        days = _apply(wh, batch, quarantine="ft_posting_f_stream")
+        days = _apply(wh, batch, quarantine="ft_posting_f_stream", in_load_order=True)
         if not days:
             return
         postings = wh.read("ds", POSTING.name).where(F.col("oper_date").isin(*days)).select(*POSTING.columns)
@@ -93,7 +97,7 @@ def report_refresh_stream(spark: SparkSession, landing: str, wh: Warehouse, deta
     accounts, rates = detail.accounts, detail.rates
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        days = _apply(wh, batch, quarantine="ft_posting_f_stream")
+        days = _apply(wh, batch, quarantine="ft_posting_f_stream", in_load_order=True)
         if not days:
             return
         postings = wh.read("ds", POSTING.name).where(F.col("oper_date").isin(*days)).select(*POSTING.columns)

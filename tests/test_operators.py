@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from ledgerline.operators.dedup import consolidate, keep_first, keep_latest, nulls_greatest
 from ledgerline.operators.keys import assign_keys
 from ledgerline.operators.merge import AmbiguousMatch, merge, merge_insert, merge_update, upsert
-from ledgerline.operators.skew import hot_keys, salted_join
 from ledgerline.plans.checks import overlapping_intervals
+from ledgerline.plans.marts import open_intervals_closed
 from ledgerline.plans.prepare import whole_months
+from ledgerline.plans.tables import merge_corrections
 from ledgerline.sources.extracts import bad_lines, parse_lines
 from ledgerline.specs import BALANCE_FILE, POSTING_FILE, RATE_FILE
 from ledgerline.warehouse import Warehouse
@@ -60,17 +61,43 @@ def test_assign_keys_gap_free_across_partitions(spark):
     assert all(r.n == r.x + 1 for r in out)
 
 
-def test_salted_join_equals_plain_join(spark):
-    # One made-up hot key holds most of the fact rows.
-    fact = spark.createDataFrame([(1 if i % 4 else i, i) for i in range(400)], "k long, v long")
-    dim = spark.createDataFrame([(1, "hot"), (4, "four"), (8, "eight"), (999, "none")], "dk long, name string")
-    hot = hot_keys(fact.select("k"), "k", rows_per_task=50)
-    assert hot == {1: 6}
-    for how in ("inner", "left", "left_anti"):
-        cond = fact["k"] == dim["dk"]
-        plain = sorted(map(tuple, fact.join(dim, cond, how).collect()), key=repr)
-        salted = sorted(map(tuple, salted_join(fact, dim, "k", "dk", cond, how, hot, ["v"]).collect()), key=repr)
-        assert plain == salted
+def test_merge_conditions_and_assignments(spark):
+    target = spark.createDataFrame([(1, "a", "-"), (2, "b", "-"), (3, "c", "-")], "k int, v string, note string")
+    source = spark.createDataFrame([(1, "A", "new"), (2, None, "new"), (4, "D", "new"), (5, None, "new"),
+                                    (None, "N", "new")], "k int, v string, note string")
+    rules = {"update_when": "s.v IS NOT NULL", "insert_when": "s.v < 'M'", "assignments": {"note": "concat('was ', t.v)"}}
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    kept = [(2, "b", "-"), (3, "c", "-")]
+    assert rows(merge(target, source, ["k"], ["v"], **rules)) == [(1, "A", "was a"), *kept, (4, "D", "new")]
+    assert rows(merge(target, source, ["k"], ["v"], insert=False, **rules)) == [(1, "A", "was a"), *kept]
+    assert rows(merge(target, source, ["k"], [], insert=False)) == rows(target)
+    assert rows(merge(target, source, ["k"], [], insert_when="s.k = 4")) == [*rows(target), (4, "D", "new")]
+    assert rows(merge_update(target, source, ["k"], ["v"], when="s.v IS NOT NULL",
+                             assignments={"note": "s.v"})) == [(1, "A", "A"), *kept]
+
+
+def test_posting_corrections(spark):
+    schema = ("oper_date date, credit_account_rk long, debet_account_rk long, credit_amount decimal(18,2), "
+              "debet_amount decimal(18,2)")
+    day = d("2018-01-09")
+    postings = spark.createDataFrame([(day, 1, 2, D(5), D(5)), (day, 2, 1, D(7), None), (day, 1, 1, D(1), D(1))], schema)
+    delivery = spark.createDataFrame([(day, 1, 2, D(6), None), (day, 2, 1, D(8), D(8)), (day, 2, 2, None, None),
+                                      (day, 2, 9, D(3), D(3))], schema)
+    accounts = spark.createDataFrame([(1,), (2,), (2,)], "account_rk long")
+    got = {tuple(r)[1:3]: tuple(r)[3:] for r in merge_corrections(postings, delivery, accounts).collect()}
+    assert got == {(1, 2): (D(5), D(5), "kept", None, None), (2, 1): (D(8), D(8), "updated", D(7), None),
+                   (1, 1): (D(1), D(1), "kept", None, None), (2, 2): (None, None, "inserted", None, None)}
+
+
+def test_open_rate_intervals_end_before_the_next(spark):
+    rates = spark.createDataFrame([(1, d("2018-01-01"), None), (1, d("2018-02-01"), d("2018-02-05")),
+                                   (1, d("2018-03-01"), None), (2, d("2018-01-15"), None)],
+                                  "currency_rk int, data_actual_date date, data_actual_end_date date")
+    got = sorted(map(tuple, open_intervals_closed(rates).collect()))
+    assert [end for _, _, end in got] == [d("2018-01-31"), d("2018-02-05"), d("9999-12-31"), d("9999-12-31")]
 
 
 def test_overlapping_intervals_brute_force(spark):

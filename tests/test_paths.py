@@ -21,12 +21,25 @@ def test_marts_from_stored_detail_tables(spark, scratch):
     assert stored == fresh
 
 
-def test_salted_turnover_equals_plain(spark):
-    detail = DetailTables(spark, data_dir("sf0.001"))
-    raw = detail.raw("ft_posting_f")
-    # A tiny per-task limit makes the busiest accounts hot, so the salted join path runs.
-    hot = marts.hot_keys(raw.select("credit_account_rk").withColumnRenamed("credit_account_rk", "k"), "k", 200)
-    assert hot
-    salted = marts.account_turnover(detail.postings, detail.accounts, detail.rates, hot=hot)
-    plain = marts.account_turnover(detail.postings, detail.accounts, detail.rates, hot={})
-    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+def test_busy_accounts_are_split(spark):
+    """Without broadcasts, tasks of busy accounts are split, and the result stays the same."""
+    def turnover():
+        detail = DetailTables(spark, data_dir("sf0.01"))
+        return marts.account_turnover(detail.postings, detail.accounts, detail.rates)
+
+    plain = sorted(map(tuple, turnover().collect()), key=repr)
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+             "spark.sql.shuffle.partitions": "40",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.3",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}
+    before = {key: spark.conf.get(key) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        split = turnover()
+        assert sorted(map(tuple, split.collect()), key=repr) == plain
+        assert "skew=true" in split._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -17,6 +17,12 @@ def plan(df):
     return out.getvalue()
 
 
+def pushed_filters(text, table):
+    """The filters that the scan of ``table`` hands to Parquet."""
+    scan = text.split(f"{table}.parquet]")[1]
+    return scan.split("PushedFilters: [")[1].split("]")[0]
+
+
 def optimized(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
@@ -30,7 +36,9 @@ def test_turnover_plan(spark):
     p = plan(df)
     assert p.count("ft_posting_f.parquet]") == 1, "postings must be scanned once for both legs"
     assert "Generate" in p
-    assert "PushedFilters: [IsNotNull(oper_date), GreaterThanOrEqual(oper_date,2018-01-01)" in p
+    for wanted in ("IsNotNull(oper_date)", "IsNotNull(credit_account_rk)", "IsNotNull(debet_account_rk)",
+                   "GreaterThanOrEqual(oper_date,2018-01-01)", "LessThanOrEqual(oper_date,2018-01-31)"):
+        assert wanted in pushed_filters(p, "ft_posting_f")
     assert not any(f in p for f in FORBIDDEN)
 
 
@@ -39,8 +47,8 @@ def test_trial_balance_plan(spark):
     df = marts.trial_balance(d, [("2018-01-01", "2018-01-31")])
     p = plan(df)
     assert not any(f in p for f in FORBIDDEN)
-    balance_scan = p.split("ft_balance_f.parquet]")[1].split("ReadSchema")[0]
-    assert "PushedFilters: [IsNotNull(on_date), EqualTo(on_date,2017-12-31)" in balance_scan
+    for wanted in ("IsNotNull(on_date)", "IsNotNull(account_rk)", "EqualTo(on_date,2017-12-31)"):
+        assert wanted in pushed_filters(p, "ft_balance_f")
 
 
 def test_top_accounts_limits_before_shuffle(spark):

@@ -77,3 +77,20 @@ def test_stream_turnover_equals_batch(spark, scratch):
     cols = want.columns
     got = wh.read("dm", "dm_account_turnover_f").select(*cols)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_loads_in_any_order(spark, scratch):
+    """A load that lands after a later one doesn't undo it; each load is logged once, by its number."""
+    wh = Warehouse(spark, scratch + "/wh")
+    landing, checkpoint = scratch + "/landing", scratch + "/ckpt"
+    loads = deliveries()
+    for load_id in (3, 1, 4, 2):
+        land(spark, landing, {load_id: loads[load_id]})
+        posting_load_stream(spark, landing, wh, checkpoint).awaitTermination()
+    got = wh.read("ds", "ft_posting_f").select(
+        "oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount")
+    assert sorted(map(tuple, got.collect()), key=repr) == expected(spark, loads)
+    # The same loads once more, as after a lost checkpoint.
+    posting_load_stream(spark, landing, wh, checkpoint + "2").awaitTermination()
+    assert sorted(map(tuple, wh.read("ds", "ft_posting_f").select(*got.columns).collect()), key=repr) == expected(spark, loads)
+    assert sorted(r.load_id for r in wh.read("logs", "load_logs").collect()) == [1, 2, 3, 4]
