@@ -9,6 +9,9 @@ Each line and pair gets a HyperLogLog sketch of its sites, merged from what each
 seen. Those with fewer occurrences than ``SITES`` are done with then. Where a sketch's estimate lies too near
 the limit to tell, the sites are counted exactly. The document with the
 smallest id keeps a boilerplate line, so nothing is lost altogether.
+
+Copies of a whole text on many sites are no boilerplate. They stay as they are,
+for a comparison of whole documents to find.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ LINE_CHARS = 20
 SKETCH_BITS = 10
 #: Estimates within this share of the limit, over three standard errors, are counted exactly.
 MARGIN = 0.1
+#: Characters that a near copy has at least for each line of its own; one changed word makes a line its own.
+COPY_CHARS = 50
 
 _LINES = "split(text, '\n')"
 #: Lines with a character other than blanks: place, hash and length.
@@ -71,7 +76,8 @@ def remove_boilerplate(documents: DataFrame, site: str = "source", sites: int =
     Lines are compared without outer blanks; lines of blanks only are never
     boilerplate and stay. Rows with a repeated id count as one document. Rows
     with a null id keep their lines; a null site adds nothing to a line's spread.
-    A text that loses every line becomes empty.
+    A text that would lose more than half of its characters, and has few lines of
+    its own for its length or none, is a copy and stays whole.
     """
     shared = (_line_hashes(documents, site).select("doc_id", "line")
               .join(boilerplate_lines(documents, site, sites), "line")
@@ -85,7 +91,11 @@ def remove_boilerplate(documents: DataFrame, site: str = "source", sites: int =
         transform(filter(solid, x -> x.size >= {LINE_CHARS} AND array_contains(boilerplate, x.line)), x -> x.place),
         flatten(transform(filter({_PAIRS}, x -> array_contains(boilerplate, x.line)),
                           x -> array(x.one.place, x.other.place))))"""))
-    cleaned = F.expr(rf"""CASE WHEN boilerplate IS NULL THEN text ELSE
+    marked = marked.withColumn("own", F.expr("filter(solid, x -> NOT array_contains(gone, x.place))"))
+    total = "aggregate({}, 0L, (sum, x) -> sum + x.size)"
+    copy = f"""2 * {total.format('own')} < {total.format('solid')}
+        AND {total.format('solid')} >= {COPY_CHARS} * size(own)"""
+    cleaned = F.expr(rf"""CASE WHEN boilerplate IS NULL OR {copy} THEN text ELSE
         array_join(filter({_LINES}, (x, i) -> NOT array_contains(gone, i)), '
 ') END""")
     return marked.select(*(cleaned.alias(c) if c == "text" else F.col("document").getField(c).alias(c)
