@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,12 +36,20 @@ ROWS = 2000
 #: How the byte-level vocabulary cuts a text into units.
 UNITS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
          r"|\s+(?!\S)|\s+")
+#: Blanks between two other characters that are no white space either; a new unit always begins there.
+BETWEEN = re.compile(r" (?<=\S )(?=\S)")
+#: A blank beside other white space.
+BESIDE_SPACE = re.compile(r" (?:\s|(?<=\s ))")
+#: The vocabulary's special token; it follows the ranked ones and is read wherever a text spells it.
+SPECIAL = "<|endoftext|>"
+#: Characters of the longest part that is remembered.
+REMEMBERED_CHARS = 100
 
 
 class TokenBytes(dict):
     """Token ids of texts as little-endian unsigned 32-bit bytes, from a rank file.
 
-    A blank followed by another character always begins a new unit of the
+    A single blank between two visible characters always begins a new unit of the
     byte-level vocabulary, so the ids of a text are those of its parts at
     such blanks. Parts are looked up here and encoded when they are new.
     """
@@ -51,21 +60,26 @@ class TokenBytes(dict):
         super().__init__()
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding(os.path.basename(rank_file), pat_str=UNITS, mergeable_ranks=ranks,
-                                        special_tokens={}).encode_ordinary
+        self.encoding = tiktoken.Encoding(os.path.basename(rank_file), pat_str=UNITS, mergeable_ranks=ranks,
+                                          special_tokens={SPECIAL: len(ranks)})
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        ids = self[part] = np.array(self.encode(part), "<u4").tobytes()
+        ids = np.array(self.encoding.encode_ordinary(part), "<u4").tobytes()
+        if len(part) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[part] = ids
         return ids
 
     def text(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if "  " in text or "\0" in text or text[-1] == " ":
-            return np.array(self.encode(text), "<u4").tobytes()
-        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
+        if SPECIAL in text:
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        if "\0" not in text and not BESIDE_SPACE.search(text):
+            return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
+        first, *others = BETWEEN.split(text)
+        return self[first] + b"".join([self[" " + part] for part in others])
 
 
 @functools.lru_cache(1)

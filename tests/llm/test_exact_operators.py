@@ -118,6 +118,10 @@ def test_benchmark_matches(spark, documents, texts):
 def test_packing_round_trip(documents):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up texts with mixed white space and a spelled-out special token.
+    odd = ["a \u00a0 \u00a0 b", "a\n \nb  c \t d ", " <|endoftext|> a<|endoftext|>\n b", "\0 a \0"]
+    documents = documents.select("doc_id", "text").union(
+        documents.sparkSession.createDataFrame(list(enumerate(odd, 1000)), "doc_id long, text string"))
     pieces = packing.pack_documents(documents).collect()
     for doc_id, text in by_id(documents):
         own = sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.start)
