@@ -31,8 +31,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document stands in passages of benchmark items, and of which."""
     documents = _table(spark, folder, "documents")
-    match = decontamination.benchmark_matches(documents, F.col("text"), _table(spark, folder, "benchmark"))
-    return documents.select("doc_id", match.alias("m")).select(
+    found = decontamination.benchmark_matches(documents, _table(spark, folder, "benchmark"))
+    return found.select("document.doc_id", F.col("match").alias("m")).select(
         "doc_id", "m.n_words", "m.n_hit", F.size("m.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("m.items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("m.n_hit") > 0).alias("contaminated"))

@@ -90,7 +90,9 @@ def test_repeated_text(documents):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in got} == want
 
 
-def test_benchmark_matches(spark, documents, texts):
+@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 40])
+def test_benchmark_matches(spark, documents, texts, block_bytes):
+    """With one block of items, and with one for nearly every item."""
     items = [("a", " ".join(texts[3].split()[2:17])), ("b", "ONE"), ("c", None), ("d", texts[4]), ("d", texts[4])]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -99,8 +101,9 @@ def test_benchmark_matches(spark, documents, texts):
         words = word.findall(lower(text))
         for k in range(max(1, len(words) - 9) if words else 0):
             windows.setdefault(tuple(words[k:k + 10]), set()).add(item)
-    match = decontamination.benchmark_matches(documents, F.col("text"), benchmark)
-    got = {r.doc_id: r.m for r in documents.select("doc_id", match.alias("m")).collect()}
+    found = decontamination.benchmark_matches(documents, benchmark, block_bytes=block_bytes)
+    got = {r.document.doc_id: r.match for r in found.collect()}
+    assert found.count() == documents.count()
     for doc_id, text in by_id(documents):
         words, hit, found = word.findall(lower(text)), set(), set()
         for size in {len(w) for w in windows}:
