@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (decontamination, line_spread, packing, page_text, quality_rules, quality_vote,
-                            repeated_text, set_join, toxicity, url_filter)
+from ledgerline.llm import (decontamination, line_spread, manifest, packing, page_text, quality_rules, quality_vote,
+                            repeated_text, set_join, source_audit, top_scores, toxicity, url_filter)
 from ledgerline.llm.labelled_sample import fold
 from ledgerline.llm.shared_tables import prepare
 
@@ -84,3 +84,26 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that stand earlier in the corpus."""
     cut = repeated_text.remove_repeated_text(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the highest inner products for every hundredth vector."""
+    vectors = top_scores.whole_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", 1024)
+    return top_scores.top_scores(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def row_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of all documents, and whether it notices the lower-casing of every third text."""
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    text = F.when(changed, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    rows = manifest.build_manifest(_table(spark, folder, "documents"), "doc_id", "lang",
+                                   ["doc_id", "source", "lang", "n_chars", "text"], found={"text": text})
+    siblings = F.replace(F.array_join("proof", ""), F.lit(manifest.OWN), F.lit(""))
+    return rows.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                       (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source are from those of the other sources of its language, and which words stand out."""
+    return source_audit.audit_sources(_table(spark, folder, "documents"))
