@@ -18,6 +18,7 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm.shared_tables import stored
 
@@ -31,7 +32,7 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _COUNTS = pa.map_(pa.string(), pa.int64())
 
 
-@F.arrow_udf("map<string, long>")
+@F.arrow_udf(T.MapType(T.StringType(), T.LongType()))
 def term_counts(texts: pa.Array) -> pa.Array:
     """How often each term stands in a text: runs of ASCII letters, in lower case, and other characters."""
     counts = [Counter(_TERM.findall(t.as_buffer().to_pybytes().translate(_LOWER))) for t in texts.cast(pa.binary())]
