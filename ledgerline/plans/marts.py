@@ -259,7 +259,7 @@ def replace_turnover_days(wh: Warehouse, turnover: DataFrame, lo, hi) -> DataFra
     """Replace the mart's day slices lo..hi (emptied days included) with ``turnover``."""
     days = [(d,) for d in days_between(lo, hi)]
     stored = wh.replace_slices("dm", TURNOVER_MART.name, turnover.select(*TURNOVER_MART.columns),
-                               TURNOVER_MART.partition_by, days, staged=len(days) > 1,
+                               TURNOVER_MART.partition_by, days,
                                cluster_by=TURNOVER_MART.key)
     return stored.select(*TURNOVER_COLUMNS)
 
@@ -267,7 +267,7 @@ def replace_turnover_days(wh: Warehouse, turnover: DataFrame, lo, hi) -> DataFra
 def replace_reports(wh: Warehouse, report: DataFrame, periods: Sequence[tuple]) -> DataFrame:
     """Replace the report table's (from_date, to_date) slices with ``report``."""
     stored = wh.replace_slices("dm", REPORT.name, report.select(*REPORT.columns),
-                               REPORT.partition_by, _periods(periods), staged=len(periods) > 1)
+                               REPORT.partition_by, _periods(periods))
     return stored.select(*REPORT_COLUMNS)
 
 
@@ -311,7 +311,7 @@ def run_trial_balance(spark: SparkSession, source_dir: str, period=REPORT_PERIOD
     report = trial_balance(detail, [period], versions)
     if versions == "all":
         return wh.replace_slices("dm", REPORT.name + "_all_versions", report.select(*REPORT.columns),
-                                 REPORT.partition_by, _periods([period]), staged=False).select(*REPORT_COLUMNS)
+                                 REPORT.partition_by, _periods([period])).select(*REPORT_COLUMNS)
     return replace_reports(wh, report, [period])
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.ledgerline.warehouse"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+CONFIGURED = "spark.ledgerline.configured"
 
 # Settings every job expects; they are plain Spark SQL settings.
 JOB_CONF = {
@@ -30,9 +31,11 @@ JOB_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs depend on to an existing session."""
-    for key, value in JOB_CONF.items():
-        spark.conf.set(key, value)
+    """Apply the settings the jobs depend on to a session, once: what the user sets afterwards stays."""
+    if spark.conf.get(CONFIGURED, None) is None:
+        for key, value in JOB_CONF.items():
+            spark.conf.set(key, value)
+        spark.conf.set(CONFIGURED, "true")
     return spark
 
 

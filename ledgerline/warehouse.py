@@ -1,27 +1,30 @@
 """The warehouse: Parquet tables in three layers on shared storage.
 
 ``ds`` holds detail tables, ``dm`` the marts and summaries, ``logs`` the
-append-only audit tables, ``quarantine`` the rejected input rows. A
-table is a folder of Parquet files, registered in the session catalog so
-that a slice (a set of partition values) can be replaced with Spark's
-own static or dynamic partition overwrite. Replacing a slice with no
-rows still clears it; nothing outside the replaced slices changes.
-
-Writes are overwrites of whole tables or whole slices, so a job that is
-stopped and run again converges on the same tables.
+append-only audit tables, ``quarantine`` the rejected input rows.
+
+Every write of a table makes a new version, in a folder of its own. A small
+numbered file names the folders that hold the table now, so a table changes
+all at once, when that file appears: a write that stops halfway changes
+nothing, and a result that was read before stays readable. Replacing slices
+(sets of partition values) writes only these and keeps the folders of the others.
+
+A table has one writer at a time and any number of readers. Folders that no
+longer belong to a table are listed by ``replaced_folders``.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import json
 import os
 import re
 import uuid
 from typing import Iterable, Optional, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from .session import warehouse_root
@@ -43,26 +46,12 @@ IO_LOG_SCHEMA = T.StructType([
 ])
 
 
-def _sql_literal(value) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, _dt.datetime):
-        return f"TIMESTAMP'{value.isoformat(sep=' ')}'"
-    if isinstance(value, _dt.date):
-        return f"DATE'{value.isoformat()}'"
-    if isinstance(value, (int, float)):
-        return repr(value)
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Warehouse:
     """Tables of one warehouse root, with slice-level replace and audit logs."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        digest = hashlib.sha1(self.root.encode()).hexdigest()[:10]
-        self.database = f"ledgerline_{digest}"
 
     @classmethod
     def default(cls, spark: SparkSession) -> "Warehouse":
@@ -83,19 +72,97 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def table_name(self, layer: str, name: str) -> str:
-        return f"{self.database}.{layer}__{name}"
+    def _fs(self, path: str):
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), jpath
 
     def exists(self, layer: str, name: str) -> bool:
-        jvm = self.spark._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        fs, jpath = self._fs(self.path(layer, name))
         return fs.exists(jpath)
 
+    # --------------------------------------------------------------- versions
+    def _current_file(self, layer: str, name: str) -> Optional[str]:
+        """The newest of the numbered files that say what the table holds."""
+        fs, jpath = self._fs(f"{self.path(layer, name)}/_current")
+        if not fs.exists(jpath):
+            return None
+        return max((f.getPath().toString() for f in fs.listStatus(jpath) if f.getPath().getName().endswith(".json")),
+                   default=None)
+
+    def _current(self, layer: str, name: str) -> Optional[dict]:
+        """The table's schema and folders, or None if it has only ever been appended to."""
+        newest = self._current_file(layer, name)
+        if newest is None:
+            return None
+        fs, jpath = self._fs(newest)
+        stream = fs.open(jpath)
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _publish(self, layer: str, name: str, schema: T.StructType, partition_by: Sequence[str], folders: list) -> None:
+        """Make the folders the table's contents, in one step."""
+        newest = self._current_file(layer, name)
+        number = int(os.path.basename(newest).split(".")[0]) + 1 if newest else 1
+        target = f"{self.path(layer, name)}/_current/{number:010d}.json"
+        fs, written = self._fs(f"{target}.{uuid.uuid4().hex}")
+        stream = fs.create(written, False)
+        stream.write(json.dumps(
+            {"schema": schema.jsonValue(), "partition_by": list(partition_by), "folders": folders}).encode())
+        stream.close()
+        goal = self._fs(target)[1]
+        if fs.exists(goal) or not fs.rename(written, goal):
+            raise OSError(f"another writer has changed {layer}/{name}")
+
+    def _write_version(self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str],
+                       cluster_by: Sequence[str]) -> tuple:
+        """Write the rows to a new folder; returns its name and the schema as stored, slice columns last."""
+        ordered = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
+        folder = f"version=v{uuid.uuid4().hex}"
+        writer = (self._clustered(ordered, partition_by, cluster_by) if partition_by else ordered).write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path(layer, name)}/{folder}")
+        return folder, ordered.schema
+
+    def _read_folders(self, layer: str, name: str, schema: T.StructType, folders: list) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        base = self.path(layer, name)
+        return (self.spark.read.schema(schema).option("basePath", base)
+                .parquet(*[f"{base}/{f}" for f in folders]).select(*schema.names))
+
+    def _slices(self, layer: str, name: str, folder: str, depth: int) -> list:
+        """The slice folders of a version, as paths under the table."""
+        base = f"{self.path(layer, name)}/{folder}"
+        fs, pattern = self._fs(base + "/*=*" * depth)
+        tails = [f.getPath().toString().split(f"/{folder}/")[-1] for f in fs.globStatus(pattern)]
+        return [f"{folder}/{tail}" for tail in tails]
+
+    def replaced_folders(self, layer: str, name: str, before: _dt.datetime) -> list:
+        """Version folders that are no part of the table any more and were written before ``before`` (UTC).
+
+        Once no job that started back then still runs, they can be deleted.
+        """
+        current = self._current(layer, name)
+        if current is None:
+            return []
+        used = {f.split("/")[0] for f in current["folders"]}
+        fs, jpath = self._fs(self.path(layer, name))
+        limit = before.replace(tzinfo=_dt.timezone.utc).timestamp() * 1000
+        return sorted(f.getPath().toString() for f in fs.listStatus(jpath)
+                      if f.getPath().getName().startswith("version=") and f.getPath().getName() not in used
+                      and f.getModificationTime() < limit)
+
+    # ------------------------------------------------------------------ tables
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """The table as it is now; later writes don't change what this DataFrame returns."""
+        current = self._current(layer, name)
+        if current is None:
+            return self.spark.read.parquet(self.path(layer, name))
+        return self._read_folders(layer, name, T.StructType.fromJson(current["schema"]), current["folders"])
 
-    # ----------------------------------------------------------------- writes
     @staticmethod
     def _clustered(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
         """Range-partition by (slice columns, cluster columns) and sort within tasks.
@@ -109,141 +176,44 @@ class Warehouse:
 
     def overwrite(self, layer: str, name: str, df: DataFrame,
                   partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the whole table with ``df`` and return the table as stored.
-
-        The rows are written to a new place, which takes the table's place only
-        when it is complete: a write that stops halfway leaves the table as it
-        was. What the table held before is moved to ``_replaced``.
-        """
-        writer = df
-        if partition_by:
-            writer = self._clustered(df, partition_by, cluster_by)
-        w = writer.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        self._publish(layer, name, w)
-        return self.read(layer, name)
-
-    def _publish(self, layer: str, name: str, writer: DataFrameWriter) -> None:
-        run_id = uuid.uuid4().hex
-        staging = f"{self.root}/_staging/{layer}/{name}/{run_id}"
-        writer.option("partitionOverwriteMode", "static").parquet(staging)
-        self._forget(layer, name)
-        if self.exists(layer, name):
-            self._move(self.path(layer, name), f"{self.root}/_replaced/{layer}/{name}/{run_id}")
-        self._move(staging, self.path(layer, name))
-
-    def _move(self, source: str, target: str) -> None:
-        fs, jtarget = self._fs(target)
-        fs.mkdirs(jtarget.getParent())
-        if not fs.rename(self._fs(source)[1], jtarget):
-            raise OSError(f"could not move {source} to {target}")
+        """Replace the whole table with ``df``, which may read the table, and return what was stored."""
+        folder, schema = self._write_version(layer, name, df, partition_by, cluster_by)
+        self._publish(layer, name, schema, partition_by, [folder])
+        return self._read_folders(layer, name, schema, [folder])
 
     def reset(self, layer: str, name: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table empty with ``schema``, or empty it (before a full reload)."""
-        empty = self.spark.createDataFrame([], schema)
-        w = empty.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        self._publish(layer, name, w)
+        ordered = [f for f in schema if f.name not in partition_by] + [schema[c] for c in partition_by]
+        self._publish(layer, name, T.StructType(ordered), partition_by, [])
 
     def append(self, layer: str, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(layer, name))
-
-    def _forget(self, layer: str, name: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(layer, name)}")
-
-    def _register(self, layer: str, name: str, schema: T.StructType,
-                  partition_by: Sequence[str]) -> str:
-        table = self.table_name(layer, name)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        parts = ", ".join(f"`{p}`" for p in partition_by)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
-            f"PARTITIONED BY ({parts}) LOCATION '{self.path(layer, name)}'"
-        )
-        return table
-
-    def _fs(self, path: str):
-        jvm = self.spark._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        return jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), jpath
-
-    def replace_slice(self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str],
-                      values: tuple) -> None:
-        """Replace one slice with the rows of ``df`` (one static partition overwrite).
-
-        ``df`` must hold only rows of that slice and must not read this table.
-        An empty ``df`` clears the slice.
-        """
-        data_cols = [c for c in df.columns if c not in partition_by]
-        ordered = df.select(*data_cols, *partition_by)
-        table = self._register(layer, name, ordered.schema, partition_by)
-        view = f"_slice_{uuid.uuid4().hex}"
-        ordered.select(*data_cols).createOrReplaceTempView(view)
-        spec = ", ".join(f"`{c}` = {_sql_literal(v)}" for c, v in zip(partition_by, values))
-        self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {view}")
-        self.spark.catalog.dropTempView(view)
-        self.spark.catalog.refreshTable(table)
-
-    def replace_slices(self, layer: str, name: str, df: DataFrame,
-                       partition_by: Sequence[str], slices: Iterable[tuple],
-                       staged: bool = True, cluster_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows. A table that is only ever appended to, such as a log, may have several writers."""
+        current = self._current(layer, name)
+        if current is None:
+            df.write.mode("append").parquet(self.path(layer, name))
+            return
+        schema = T.StructType.fromJson(current["schema"])
+        folder, _ = self._write_version(layer, name, df.select(*schema.names), current["partition_by"], ())
+        self._publish(layer, name, schema, current["partition_by"], [*current["folders"], folder])
+
+    def replace_slices(self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str],
+                       slices: Iterable[tuple], cluster_by: Sequence[str] = ()) -> DataFrame:
         """Replace the given slices (tuples of partition values) with the rows of ``df``.
 
-        The result is first written to a staging folder of this run, which
-        cuts its lineage. Slices that received rows are then published by
-        one dynamic partition overwrite, and slices that received none are
-        cleared by a static overwrite with an empty result. Other slices
-        stay as they are. Rerunning after a stop at any point converges on
-        the same table. Returns the stored rows of the requested slices.
+        ``df`` holds only rows of these slices and may read the table. A slice
+        without rows is emptied; other slices stay as they are. Returns the
+        stored rows of the slices.
         """
-        slices = [tuple(s) for s in slices]
-        if not staged and len(slices) == 1:
-            self.replace_slice(layer, name, df, partition_by, slices[0])
-            return self._stored_slices(layer, name, partition_by, slices)
-        data_cols = [c for c in df.columns if c not in partition_by]
-        ordered = df.select(*data_cols, *partition_by)
-        run_id = uuid.uuid4().hex
-        staging = f"{self.root}/_staging/{layer}/{name}/{run_id}"
-        (self._clustered(ordered, partition_by, cluster_by).write.mode("overwrite")
-         .partitionBy(*partition_by).parquet(staging))
-        staged = self.spark.read.schema(ordered.schema).parquet(staging)
-        written = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
-        table = self._register(layer, name, ordered.schema, partition_by)
-        if written:
-            mode_key = "spark.sql.sources.partitionOverwriteMode"
-            previous = self.spark.conf.get(mode_key, "static")
-            self.spark.conf.set(mode_key, "dynamic")
-            try:
-                staged.select(*data_cols, *partition_by).write.insertInto(table, overwrite=True)
-            finally:
-                self.spark.conf.set(mode_key, previous)
-        empty = [s for s in slices if s not in written]
-        if empty:
-            empty_view = f"_empty_{uuid.uuid4().hex}"
-            data_schema = T.StructType([f for f in ordered.schema.fields if f.name not in partition_by])
-            self.spark.createDataFrame([], data_schema).createOrReplaceTempView(empty_view)
-            for values in empty:
-                spec = ", ".join(f"`{c}` = {_sql_literal(v)}" for c, v in zip(partition_by, values))
-                self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {empty_view}")
-            self.spark.catalog.dropTempView(empty_view)
-        fs, jstaging = self._fs(staging)
-        fs.delete(jstaging, True)  # the staging folder was created above, in this run
-        self.spark.catalog.refreshTable(table)
-        return self._stored_slices(layer, name, partition_by, slices)
-
-    def _stored_slices(self, layer: str, name: str, partition_by: Sequence[str], slices: list) -> DataFrame:
-        stored = self.spark.table(self.table_name(layer, name))
-        if not slices:
-            return stored.limit(0)
-        if len(partition_by) == 1:
-            cond = F.col(partition_by[0]).isin(*[v[0] for v in slices])
-        else:
-            wanted = [F.struct(*[F.lit(x) for x in v]) for v in slices]
-            cond = F.struct(*[F.col(c) for c in partition_by]).isin(*wanted)
-        return stored.where(cond)
+        gone = {tuple(str(v) for v in values) for values in slices}
+        folder, schema = self._write_version(layer, name, df, partition_by, cluster_by)
+        kept = []
+        for old in (self._current(layer, name) or {"folders": []})["folders"]:
+            parts = self._slices(layer, name, old, len(partition_by)) if "/" not in old else [old]
+            left = [p for p in parts
+                    if tuple(unquote(x.split("=", 1)[1]) for x in p.split("/")[1:]) not in gone]
+            kept += [old] if len(left) == len(parts) else left
+        self._publish(layer, name, schema, partition_by, [*kept, folder])
+        return self._read_folders(layer, name, schema, [folder])
 
     # ------------------------------------------------------------------- logs
     def log_load(self, source: Optional[str], action: str, log_type: str = "INFO",
@@ -262,4 +232,7 @@ class Warehouse:
 
     def quarantine(self, name: str, rejects: DataFrame, mode: str = "overwrite") -> None:
         """Store rejected rows of one input with their reason."""
-        rejects.write.mode(mode).parquet(self.path("quarantine", name))
+        if mode == "overwrite":
+            self.overwrite("quarantine", name, rejects)
+        else:
+            self.append("quarantine", name, rejects)

@@ -13,7 +13,7 @@ def test_balance_reconciliation(spark, scratch):
                            (11, 2, d("2018-01-31"), 3, 1, D("5680.00"))]
     folder = write_source(spark, scratch, balances=balances)
     t = DetailTables(spark, folder)
-    rows = {r.account_rk: r for r in checks.balance_reconciliation(t.postings, t.balances, t.accounts, {}).collect()}
+    rows = {r.account_rk: r for r in checks.balance_reconciliation(t.postings, t.balances, t.accounts).collect()}
     assert set(rows) == {1, 3}
     a = rows[1]
     assert (a.previous_balance, a.debit, a.credit, a.expected_balance, a.difference) == (

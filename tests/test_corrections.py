@@ -1,12 +1,13 @@
 """Small cases worked out by hand for rules that are easy to get wrong."""
 
+import datetime as dt
 import os
 from decimal import Decimal as D
 
 import pytest
 
 from ledger_fixture import d, write_source
-from ledgerline.plans import checks, load, prepare, reports
+from ledgerline.plans import checks, load, marts, prepare, reports
 from ledgerline.streaming import postings as streaming
 from ledgerline.warehouse import Warehouse
 
@@ -55,3 +56,31 @@ def test_streams_read_a_table_of_several_files(spark, scratch):
         assert first and first == second
     loaded = sorted(map(tuple, load.run_load_postings(spark, many).collect()), key=repr)
     assert loaded == second
+
+
+def test_results_stay_readable_while_tables_change(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+    day = [dt.date(2018, 1, k) for k in (1, 2, 3)]
+    whole = wh.overwrite("dm", "t", spark.createDataFrame([(1, day[0]), (2, day[1])], "v int, day date"), ["day"])
+    seen = wh.read("dm", "t")
+    slices = wh.replace_slices("dm", "t", whole.selectExpr("v * 10 AS v", "day").where("v = 20"), ["day"], [(day[1],)])
+    emptied = wh.replace_slices("dm", "t", whole.limit(0), ["day"], [(day[0],), (day[2],)])
+    wh.append("dm", "t", spark.createDataFrame([(7, day[2])], "v int, day date"))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, seen.collect())) == [(1, day[0]), (2, day[1])]
+    assert [tuple(r) for r in slices.collect()] == [(20, day[1])]
+    assert emptied.count() == 0
+    assert sorted(map(tuple, wh.read("dm", "t").collect())) == [(7, day[2]), (20, day[1])]
+    wh.overwrite("dm", "t", wh.read("dm", "t").where("v = 7"))
+    assert [tuple(r) for r in wh.read("dm", "t").collect()] == [(7, day[2])]
+    later = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(minutes=1)
+    assert len(wh.replaced_folders("dm", "t", later)) == 4
+    assert wh.replaced_folders("dm", "t", later - dt.timedelta(days=1)) == []
+
+
+def test_turnover_stays_readable_after_later_jobs(spark, scratch):
+    folder = write_source(spark, scratch + "/src")
+    turnover = marts.run_account_turnover(spark, folder)
+    rows = sorted(map(tuple, turnover.collect()), key=repr)
+    marts.run_turnover_for_day(spark, folder)
+    marts.run_backfill(spark, folder)
+    assert sorted(map(tuple, turnover.collect()), key=repr) == rows

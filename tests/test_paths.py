@@ -1,7 +1,5 @@
 """Alternative execution paths give the same results as the default one."""
 
-import pytest
-
 from conftest import data_dir
 from ledger_fixture import write_source
 from ledgerline.plans import load, marts
@@ -24,7 +22,7 @@ def test_marts_from_stored_detail_tables(spark, scratch):
 
 
 def test_busy_accounts_are_split(spark):
-    """Without broadcasts the result stays the same, and tasks of busy accounts should be split."""
+    """Without broadcasts the result stays the same, and tasks of busy accounts are split."""
     def turnover():
         detail = DetailTables(spark, data_dir("sf0.01"))
         return marts.account_turnover(detail.postings, detail.accounts, detail.rates)
@@ -41,8 +39,7 @@ def test_busy_accounts_are_split(spark):
             spark.conf.set(key, value)
         split = turnover()
         assert sorted(map(tuple, split.collect()), key=repr) == plain
-        if "skew=true" not in split._jdf.queryExecution().executedPlan().toString():
-            pytest.xfail("adaptive execution has not been seen to split the busy accounts' tasks")
+        assert "skew=true" in split._jdf.queryExecution().executedPlan().toString()
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
