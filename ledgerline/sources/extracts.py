@@ -47,6 +47,8 @@ def _typed(raw: Column, kind: str, pattern: str) -> tuple:
     empty = raw == F.lit("")
     if kind == "int":
         value = parse_int(raw)
+    elif kind == "int32":
+        value = F.when(parse_int(raw).isNotNull(), raw.try_cast(T.IntegerType()))
     elif kind == "date":
         value = parse_date(raw, pattern)
     elif kind.startswith("dec:"):
@@ -55,6 +57,8 @@ def _typed(raw: Column, kind: str, pattern: str) -> tuple:
     elif kind.startswith("text:"):
         n = int(kind[5:])
         value = F.when(F.char_length(raw) <= n, raw)
+    elif kind == "text":
+        value = F.when(~raw.contains("\r"), raw)
     else:
         raise ValueError(kind)
     value = F.when(~empty, value)

@@ -140,6 +140,14 @@ TURNOVER_MART = TableSpec(
     partition_by=("on_date",),
 )
 
+BALANCE_MART = TableSpec(
+    name="dm_account_balance_f",
+    schema=_schema(("account_rk", T.LongType()), ("bal_in", MART), ("deb_amt", MART), ("cre_amt", MART),
+                   ("bal_out", MART), ("on_date", T.DateType())),
+    key=("on_date", "account_rk"),
+    partition_by=("on_date",),
+)
+
 REPORT_MEASURES = tuple(
     f"{m}_{part}"
     for m in ("bal_in", "deb_amt", "cre_amt", "bal_out")
@@ -163,9 +171,9 @@ REPORT = TableSpec(
 class ExtractLayout:
     """How one delivered ``;`` file is written: field names, kinds and date pattern.
 
-    Kinds: ``int`` (digits with optional sign), ``date`` (a real calendar
+    Kinds: ``int`` (digits with optional sign; ``int32`` in 32 bits), ``date`` (a real calendar
     date in ``pattern``), ``dec:P,S`` (plain decimal with '.' and at most S
-    places), ``text:N`` (at most N characters). A name in ``required``
+    places), ``text:N`` (at most N characters), ``text`` (no carriage return). A name in ``required``
     must not be empty; any other empty field is NULL.
     """
 
@@ -209,3 +217,39 @@ RATE_FILE = ExtractLayout(
 )
 
 EXTRACT_LAYOUTS = {lay.prefix: lay for lay in (POSTING_FILE, BALANCE_FILE, RATE_FILE)}
+
+
+# Files of the dictionaries. They start with a number and end with a date, so a
+# line break inside a text leaves no part that looks like a whole line.
+ACCOUNT_FILE = ExtractLayout(
+    prefix="account_",
+    fields=("row_number", "data_actual_date", "account_rk", "account_number", "char_type", "currency_rk",
+            "currency_code", "data_actual_end_date"),
+    kinds=("int", "date", "int", "text", "text", "int", "text", "date"),
+    required=("row_number", "data_actual_date", "account_rk"),
+    keys=("data_actual_date", "account_rk"),
+    target="md_account_d",
+)
+
+CURRENCY_FILE = ExtractLayout(
+    prefix="currency_",
+    fields=("row_number", "currency_rk", "data_actual_date", "currency_code", "code_iso_char", "data_actual_end_date"),
+    kinds=("int", "int", "date", "text", "text", "date"),
+    required=("row_number", "currency_rk", "data_actual_date"),
+    keys=("currency_rk", "data_actual_date"),
+    target="md_currency_d",
+)
+
+_LEDGER_KINDS = {T.StringType(): "text", T.IntegerType(): "int32"}
+_LEDGER_TEXTS_AND_NUMBERS = tuple((n, _LEDGER_KINDS[t]) for n, t in _LEDGER_COLUMNS if t != T.DateType())
+
+LEDGER_FILE = ExtractLayout(
+    prefix="ledger_",
+    fields=("row_number", *[n for n, _ in _LEDGER_TEXTS_AND_NUMBERS], "start_date", "end_date"),
+    kinds=("int", *[k for _, k in _LEDGER_TEXTS_AND_NUMBERS], "date", "date"),
+    required=("row_number", "ledger_account", "start_date"),
+    keys=("ledger_account", "start_date"),
+    target="md_ledger_account_s",
+)
+
+DELIVERY_LAYOUTS = (POSTING_FILE, BALANCE_FILE, RATE_FILE, ACCOUNT_FILE, CURRENCY_FILE, LEDGER_FILE)
