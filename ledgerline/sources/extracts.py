@@ -74,7 +74,8 @@ def parse_lines(lines: DataFrame, layout: ExtractLayout, skip_blank: bool = True
     data = lines.where(F.col("file_name").startswith(layout.prefix) & (F.col("line_no") > 1))
     if skip_blank:
         data = data.where(~F.col("line").rlike(r"^\s*$"))
-    parts = F.split(F.col("line"), ";", -1)
+    data = data.withColumn("_parts", F.split("line", ";", -1))  # a column of its own, so each line is split once
+    parts = F.col("_parts")
     n = len(layout.fields)
     values, bad_date, bad_number, null_key = {}, [], [], []
     for i, (name, kind) in enumerate(zip(layout.fields, layout.kinds)):
