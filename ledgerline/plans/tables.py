@@ -33,11 +33,6 @@ def filter_into(df: DataFrame, condition, names=None) -> DataFrame:
     return out.toDF(*names) if names else out
 
 
-def aggregate_into(df: DataFrame, keys, aggs: dict) -> DataFrame:
-    """Group by ``keys`` with named aggregate expressions ``{name: Column}``."""
-    return df.groupBy(*keys).agg(*[e.alias(n) for n, e in aggs.items()])
-
-
 def write_table(wh: Warehouse, name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as table ``name`` in the marts layer (overwrite or append); returns the table."""
     if mode == "overwrite":
