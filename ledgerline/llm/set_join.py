@@ -23,6 +23,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,10 @@ SPARE_SEGMENTS = 48
 CELLS = 128
 #: Buckets of several sets count as a sign of similarity when two sets are neighbours in so many.
 SIGNS = 3
+#: Partners of one set that are compared with it in the same task.
+PARTNERS = 500
+#: Buckets that a set could leave out in the last step but keeps, so that chance meetings in one bucket don't count.
+KEPT = 2
 #: Bits of the fixed-size table that tells tasks which documents take part in a comparison.
 TABLE_BITS = 24
 
@@ -152,35 +158,63 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                               pa.array(np.concatenate(nodes))], ["signature", "node"])
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of nodes whose sets are similar, found from the whole texts."""
-    taking_part = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets, "node")
-    table = bit_table(taking_part.select(F.xxhash64("doc_id")), TABLE_BITS)
-
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(0).filter(pa.array(present(table.value, batch.column(1).to_numpy())))
-            for _, part in scan.slices(texts):
-                nodes = [set_id(x) if len(x) else None for x in shingle_sets(part)]
-                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), part], ["node", "text"])
-
-    texts = (documents.where("doc_id IS NOT NULL")
-             .select("text", F.xxhash64("doc_id").alias("place"))
-             .mapInArrow(chosen, "node long, text string"))
-
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, part in scan.slices(batch.column(2)):
-                keep = []
-                of_b = batch.column(3).slice(first, len(part))
-                for x, y in zip(shingle_sets(part), (s for _, p in scan.slices(of_b) for s in shingle_sets(p))):
-                    both = np.sort(np.concatenate((x, y)))
+def _packed(batches: Iterator[pa.RecordBatch], table: Broadcast) -> Iterator[pa.RecordBatch]:
+    """(doc_id, compressed text, its size) of the documents whose place the table may hold."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        batch = batch.filter(pa.array(present(table.value, batch.column(2).to_numpy())))
+        texts = batch.column(1).cast(pa.binary())
+        packed = [codec.compress(x.as_buffer(), asbytes=True) for x in texts]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()), pc.binary_length(texts)],
+                                         ["doc_id", "packed", "n_bytes"])
+
+
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The similar pairs of rows (hub, node, packed, n_bytes) in which each hub's own text comes before its partners'."""
+    codec = pa.Codec("zstd")
+    hub, of_hub = None, np.zeros(0, np.uint64)
+    for batch in batches:
+        hubs, nodes, sizes = (batch.column(k).to_pylist() for k in (0, 1, 3))
+        found = []
+        first = 0
+        while first < len(nodes):
+            last, total = first, 0
+            while last < len(nodes) and (last == first or total + sizes[last] <= scan.SLICE_BYTES):
+                total += sizes[last]
+                last += 1
+            texts = pa.array([codec.decompress(batch.column(2)[k].as_buffer(), sizes[k], asbytes=True)
+                              for k in range(first, last)], pa.binary())
+            for k, shingles in enumerate(shingle_sets(texts), first):
+                if not len(shingles) or set_id(shingles) != nodes[k]:  # another text under the same doc_id
+                    continue
+                if nodes[k] == hubs[k]:
+                    hub, of_hub = nodes[k], shingles
+                elif hubs[k] == hub:
+                    both = np.sort(np.concatenate((of_hub, shingles)))
                     common = int((both[1:] == both[:-1]).sum())
-                    keep.append(100 * common >= SIMILARITY * (len(both) - common))
-                yield batch.slice(first, len(part)).select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                    if 100 * common >= SIMILARITY * (len(both) - common):
+                        found.append((hub, nodes[k]))
+            first = last
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
 
-    found = (pairs.select("a", "b").join(texts.toDF("b", "of_b"), "b").join(texts.toDF("a", "of_a"), "a")
-             .select("a", "b", "of_a", "of_b").mapInArrow(similar, "a long, b long"))
+def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of nodes whose sets are similar, found from the whole texts.
+
+    The text of each ``a`` meets those of its partners in one task, so it is
+    sent once for all of them; a set of very many partners has them split over
+    several tasks, and its text goes to each.
+    """
+    partners = pairs.groupBy("a").agg(F.count("*").alias("n"))
+    pairs = pairs.join(partners, "a").selectExpr("a AS hub", "b AS node", f"pmod(xxhash64(b), n div {PARTNERS} + 1) AS part")
+    roles = stored(pairs.union(pairs.selectExpr("hub", "hub", "part").distinct())
+                   .join(sets.select("node", "doc_id"), "node"), "roles")
+    table = bit_table(roles.select(F.xxhash64("doc_id")), TABLE_BITS)
+    texts = (documents.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id").alias("place"))
+             .mapInArrow(functools.partial(_packed, table=table), "doc_id long, packed binary, n_bytes int"))
+    found = (texts.join(roles, "doc_id").repartition("hub", "part")
+             .sortWithinPartitions("hub", "part", F.expr("node <> hub"))
+             .select("hub", "node", "packed", "n_bytes").mapInArrow(_similar, "a long, b long"))
     return stored(found.distinct(), "similar")
 
 
@@ -233,21 +267,26 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     links = links.union(_verified(rest, documents, sets))
     groups = components(links)
 
-    joined = (buckets.where("n > 3").select("signature", "node").distinct().join(groups, "node", "left")
+    joined = (buckets.where("n > 3").select("signature", "node", "n").distinct().join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     mixed = joined.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    unsettled = joined.join(mixed.select("signature"), "signature")
-    unsettled = unsettled.withColumn("odd", F.expr("signature & 1 = 1"))
-    crowded = (unsettled.groupBy("node", "odd").agg(F.count("*").alias("n")).join(sets, "node")
-               .withColumn("spare", F.expr("if(odd, spare_odd, spare_even)")).where("n > spare")
-               .select("node", "odd", "size", "spare"))
-    crowded = stored(unsettled.join(crowded, ["node", "odd"]), "crowded")
-    other = crowded.select("signature", F.col("node").alias("b"), F.col("component").alias("other"),
-                           F.col("size").alias("size_b"), F.col("spare").alias("spare_b"))
+    # Similar sets agree in more buckets than either has to spare. Each leaves out its fullest ones, in an order that
+    # is the same for all sets, so both keep the emptiest of the buckets they share.
+    crowded = (joined.join(mixed.select("signature"), "signature").join(sets.drop("cells", "doc_id"), "node")
+               .withColumn("odd", F.expr("signature & 1 = 1"))
+               .withColumn("spare", F.expr("if(odd, spare_odd, spare_even)"))
+               .withColumn("kept", F.least("spare", F.lit(KEPT)))
+               .withColumn("buckets", F.expr("count(*) OVER (PARTITION BY node, odd)"))
+               .withColumn("place", F.expr("row_number() OVER (PARTITION BY node, odd ORDER BY n DESC, signature)"))
+               .where("buckets > spare AND place > spare - kept")
+               .select("signature", "node", "component", "size", "kept"))
+    crowded = stored(crowded, "crowded")
+    other = crowded.toDF("signature", "b", "other", "size_b", "kept_b")
     late = (crowded.withColumnRenamed("node", "a").join(other, "signature")
             .where(f"a < b AND component <> other AND 100 * least(size, size_b) >= {SIMILARITY} * greatest(size, size_b)")
-            .groupBy("a", "b", "odd").agg(F.count("*").alias("shared"), F.first(F.greatest("spare", "spare_b")).alias("spare"))
-            .where("shared > spare").select("a", "b").distinct())
+            .groupBy("a", "b", F.expr("signature & 1").alias("odd"))
+            .agg(F.count("*").alias("shared"), F.first(F.least("kept", "kept_b")).alias("kept"))
+            .where("shared > kept").select("a", "b").distinct())
     late = _verified(stored(_plausible(late, sets), "pairs"), documents, sets)
     if not late.isEmpty():
         groups = components(links.union(late))
