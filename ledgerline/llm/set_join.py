@@ -251,12 +251,14 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         F.first("spare_odd").alias("spare_odd"), F.first("cells").alias("cells"))
 
     members = documents.select("text").mapInArrow(_signature_rows, "signature long, node long")
-    buckets = stored(members.selectExpr(
-        "signature", "node", "lag(node) OVER (PARTITION BY signature ORDER BY node) AS previous",
-        "min(node) OVER (PARTITION BY signature) AS first",
-        "max(node) OVER (PARTITION BY signature) AS last",
-        "count(*) OVER (PARTITION BY signature) AS n").where("first < last"), "buckets")
-    pairs = (buckets.where("node > previous")
+    buckets = stored(members.selectExpr("signature", "node", "count(*) OVER (PARTITION BY signature) AS n")
+                     .where("n > 1"), "buckets")
+    # A text that others were made from shares more segments with them than they do with each other.
+    known = buckets.groupBy("node").agg(F.sum("n").alias("weight"))
+    order = "PARTITION BY signature ORDER BY weight DESC, node"
+    pairs = (buckets.join(known, "node")
+             .selectExpr("signature", "node", "n", f"first(node) OVER ({order}) AS first", f"lag(node) OVER ({order}) AS previous")
+             .where("node <> previous AND node <> first")
              .select(F.explode(F.array_distinct(F.array("first", "previous"))).alias("a"), F.col("node").alias("b"), "n")
              .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("n").alias("n"))
              .where((F.col("n") <= 3) | (F.col("shared") >= SIGNS)))
