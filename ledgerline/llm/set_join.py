@@ -8,12 +8,11 @@ size band; a set that a partner of the next lower band may match is indexed
 there too.
 
 Cost decides how much of a bucket is compared. In buckets of up to three sets
-every pair is verified. In larger ones each set is compared with the first and
-with its neighbour, which finds the groups of copies. The rest of such a
-bucket can be left out for a set that has fewer of them than segments to
-spare: a similar set then agrees with it in another bucket too. Only pairs in
-which both sets have too many, and that earlier links have not joined yet, are
-compared as well.
+every pair is verified. In larger ones each set is compared with the one that
+shares most segments with others, often the text that copies were made from,
+and with its neighbour, which finds the groups of copies. Sets that may still
+have a similar one in another group leave out as many of their fullest buckets
+as they have segments to spare, and meet in the rest.
 """
 
 from __future__ import annotations
