@@ -100,8 +100,8 @@ local_legs AS (
    AND l.oper_date BETWEEN r.data_actual_date AND r.data_actual_end_date),
 turnover_sums AS (
   SELECT oper_date AS on_date, account_rk AS account_id, account_number,
-         CAST(ROUND(SUM(CASE WHEN side = 'D' THEN local_amount END), 8) AS DECIMAL(23,8)) AS debet_amount,
-         CAST(ROUND(SUM(CASE WHEN side = 'C' THEN local_amount END), 8) AS DECIMAL(23,8)) AS credit_amount
+         CAST(ROUND(SUM(CASE WHEN side = 'D' THEN local_amount END), 8) AS DECIMAL(33,8)) AS debet_amount,
+         CAST(ROUND(SUM(CASE WHEN side = 'C' THEN local_amount END), 8) AS DECIMAL(33,8)) AS credit_amount
   FROM local_legs GROUP BY 1, 2, 3),
 turnover AS (
   SELECT on_date, account_id, account_number,

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 AMOUNT = T.DecimalType(18, 2)
 RATE = T.DecimalType(14, 8)
 MART = T.DecimalType(23, 8)
+TURNOVER = T.DecimalType(33, 8)
 LOCAL_AMOUNT = T.DecimalType(33, 10)
 
 # Numeric currency codes of the local currency (current and pre-1998 rouble).
@@ -133,8 +134,8 @@ DETAIL_SPECS = {s.name: s for s in (BALANCE, CURRENCY, RATE_TABLE, POSTING, ACCO
 TURNOVER_MART = TableSpec(
     name="dm_account_turnover_f",
     schema=_schema(("account_id", T.LongType()), ("account_number", T.StringType()),
-                   ("debet_amount", MART), ("debet_amount_ths", MART),
-                   ("credit_amount", MART), ("credit_amount_ths", MART),
+                   ("debet_amount", TURNOVER), ("debet_amount_ths", MART),
+                   ("credit_amount", TURNOVER), ("credit_amount_ths", MART),
                    ("on_date", T.DateType())),
     key=("on_date", "account_id", "account_number"),
     partition_by=("on_date",),

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import calendar_months
 from ..plans.load import DetailTables, apply_deliveries as _apply
-from ..plans.marts import TURNOVER_COLUMNS, account_turnover, replace_reports, trial_balance
+from ..plans.marts import TURNOVER_COLUMNS, account_turnover, narrow_amounts, replace_reports, trial_balance
 from ..specs import POSTING, REPORT_COLUMNS, TURNOVER_MART
 from ..warehouse import Warehouse
 
@@ -166,7 +166,7 @@ def run_streaming_daily_turnover(spark: SparkSession, source_dir: str) -> DataFr
     detail = DetailTables(spark, source_dir)
     q = turnover_stream(spark, posting_deliveries(source_dir), wh, detail, checkpoint)
     q.awaitTermination()
-    return wh.read("dm", TURNOVER_MART.name).select(*TURNOVER_COLUMNS)
+    return narrow_amounts(wh.read("dm", TURNOVER_MART.name).select(*TURNOVER_COLUMNS))
 
 
 def run_late_arrival_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
