@@ -5,7 +5,7 @@ from decimal import Decimal as D
 import pytest
 
 from ledger_fixture import ARRIVED, POSTINGS, d, write_source
-from ledgerline.plans import marts
+from ledgerline.plans import checks, marts
 
 # An amount made up for the tests: 57 roubles a dollar make it 5.7e16 in local currency.
 LARGE = (8, 1, ARRIVED, d("2018-01-08"), 3, 2, D("1.00"), D("1000000000000000.01"))
@@ -29,3 +29,7 @@ def test_turnover_mart_keeps_large_amounts(spark, large):
 def test_turnover_mart_is_narrow_when_amounts_fit(spark, tmp_path):
     types = dict(marts.run_account_turnover(spark, write_source(spark, str(tmp_path))).dtypes)
     assert types["debet_amount"] == types["credit_amount"] == "decimal(23,8)"
+
+def test_daily_gap_of_large_amounts(spark, large):
+    gaps = {r["on_date"]: r["gap"] for r in checks.run_daily_debit_credit_gap(spark, large).collect()}
+    assert gaps[d("2018-01-08")] == LOCAL - 1
