@@ -5,7 +5,7 @@ from decimal import Decimal as D
 import pytest
 
 from ledger_fixture import ARRIVED, POSTINGS, d, write_source
-from ledgerline.plans import checks, marts
+from ledgerline.plans import checks, marts, prepare
 
 # An amount made up for the tests: 57 roubles a dollar make it 5.7e16 in local currency.
 LARGE = (8, 1, ARRIVED, d("2018-01-08"), 3, 2, D("1.00"), D("1000000000000000.01"))
@@ -33,3 +33,7 @@ def test_turnover_mart_is_narrow_when_amounts_fit(spark, tmp_path):
 def test_daily_gap_of_large_amounts(spark, large):
     gaps = {r["on_date"]: r["gap"] for r in checks.run_daily_debit_credit_gap(spark, large).collect()}
     assert gaps[d("2018-01-08")] == LOCAL - 1
+
+def test_feed_of_large_amounts(spark, large):
+    lines = [r["line"] for r in prepare.run_format_turnover_feed(spark, large).collect()]
+    assert "08.01.2018|30102840000000000002|57000000000000000.57|" in lines
