@@ -5,7 +5,7 @@ from decimal import Decimal as D
 import pytest
 
 from ledger_fixture import ARRIVED, POSTINGS, d, write_source
-from ledgerline.plans import checks, marts, prepare
+from ledgerline.plans import checks, marts, prepare, tables
 
 # An amount made up for the tests: 57 roubles a dollar make it 5.7e16 in local currency.
 LARGE = (8, 1, ARRIVED, d("2018-01-08"), 3, 2, D("1.00"), D("1000000000000000.01"))
@@ -37,3 +37,8 @@ def test_daily_gap_of_large_amounts(spark, large):
 def test_feed_of_large_amounts(spark, large):
     lines = [r["line"] for r in prepare.run_format_turnover_feed(spark, large).collect()]
     assert "08.01.2018|30102840000000000002|57000000000000000.57|" in lines
+
+def test_ledger_month_of_large_amounts(spark, large):
+    rows = {(r["month"], r["ledger_account"]): r for r in tables.run_ledger_month_aggregate(spark, large).collect()}
+    # Account 2 also has 10 dollars on the 9th, account 1 has 150 roubles.
+    assert rows[d("2018-01-01"), "30102"]["debet_amount"] == LOCAL + 720
