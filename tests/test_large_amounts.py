@@ -42,3 +42,8 @@ def test_ledger_month_of_large_amounts(spark, large):
     rows = {(r["month"], r["ledger_account"]): r for r in tables.run_ledger_month_aggregate(spark, large).collect()}
     # Account 2 also has 10 dollars on the 9th, account 1 has 150 roubles.
     assert rows[d("2018-01-01"), "30102"]["debet_amount"] == LOCAL + 720
+
+def test_monthly_reports_of_large_amounts(spark, large):
+    rows = marts.run_monthly_series(spark, large, "2018-01-01", "2018-02-28").collect()
+    january = [r for r in rows if r["from_date"] == d("2018-01-01") and r["ledger_account"] == "30102"]
+    assert [r["deb_amt_curr"] for r in january] == [THOUSANDS + D("0.57")]
