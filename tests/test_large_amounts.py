@@ -6,6 +6,7 @@ import pytest
 
 from ledger_fixture import ARRIVED, POSTINGS, d, write_source
 from ledgerline.plans import checks, marts, prepare, tables
+from ledgerline.streaming import postings as streaming
 
 # An amount made up for the tests: 57 roubles a dollar make it 5.7e16 in local currency.
 LARGE = (8, 1, ARRIVED, d("2018-01-08"), 3, 2, D("1.00"), D("1000000000000000.01"))
@@ -47,3 +48,6 @@ def test_monthly_reports_of_large_amounts(spark, large):
     rows = marts.run_monthly_series(spark, large, "2018-01-01", "2018-02-28").collect()
     january = [r for r in rows if r["from_date"] == d("2018-01-01") and r["ledger_account"] == "30102"]
     assert [r["deb_amt_curr"] for r in january] == [THOUSANDS + D("0.57")]
+
+def test_streamed_turnover_of_large_amounts(spark, large):
+    assert day_rows(streaming.run_streaming_daily_turnover(spark, large))[2]["debet_amount"] == LOCAL
