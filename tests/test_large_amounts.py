@@ -51,3 +51,7 @@ def test_monthly_reports_of_large_amounts(spark, large):
 
 def test_streamed_turnover_of_large_amounts(spark, large):
     assert day_rows(streaming.run_streaming_daily_turnover(spark, large))[2]["debet_amount"] == LOCAL
+
+def test_streamed_reports_of_large_amounts(spark, large):
+    rows = streaming.run_streaming_report_refresh(spark, large).collect()
+    assert THOUSANDS + D("0.57") in [r["deb_amt_curr"] for r in rows]
