@@ -5,7 +5,7 @@ from decimal import Decimal as D
 import pytest
 
 from ledger_fixture import ARRIVED, POSTINGS, d, write_source
-from ledgerline.plans import checks, marts, prepare, tables
+from ledgerline.plans import checks, marts, prepare, reports, tables
 from ledgerline.streaming import postings as streaming
 
 # An amount made up for the tests: 57 roubles a dollar make it 5.7e16 in local currency.
@@ -55,3 +55,8 @@ def test_streamed_turnover_of_large_amounts(spark, large):
 def test_streamed_reports_of_large_amounts(spark, large):
     rows = streaming.run_streaming_report_refresh(spark, large).collect()
     assert THOUSANDS + D("0.57") in [r["deb_amt_curr"] for r in rows]
+
+def test_top_accounts_of_large_amounts(spark, large):
+    first = reports.run_top_accounts_by_turnover(spark, large).where("rank = 1 AND month = '2018-01-01'").first()
+    # The account's other dollars: 10 in at 57, 20 out at 56.5.
+    assert (first["account_id"], first["turnover"]) == (2, LOCAL + 570 + 20 * D("56.5"))
