@@ -52,6 +52,21 @@ def test_import_rejects_whole_file(spark, scratch):
     assert again == copy  # a delivery without a good file leaves the earlier copy
 
 
+def test_rejected_files_are_logged_in_one_write(spark, scratch, monkeypatch):
+    # Made-up report files, none with a line that parses.
+    lines = [(f"report_{k:02}.csv", n, "x") for k in range(20) for n in (1, 2)]
+    appended = []
+    append = Warehouse.append
+    monkeypatch.setattr(Warehouse, "append", lambda wh, layer, name, df: (appended.append(name), append(wh, layer, name, df)))
+    wh = Warehouse(spark, scratch + "/wh")
+    exchange.import_reports(wh, spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    assert appended == ["io_logs"] * 3
+    errors = wh.read("logs", "io_logs").where("action = 'ERROR'").collect()
+    assert sorted(r.source for r in errors) == [f"report_{k:02}.csv" for k in range(20)]
+    assert {(r.process, r.log_type, r.message) for r in errors} == {
+        ("import_f101", "ERROR", "a data line does not parse, or there is none")}
+
+
 def test_round_trip_is_identity(spark, scratch):
     folder = write_source(spark, scratch + "/src")
     detail = DetailTables(spark, folder)
