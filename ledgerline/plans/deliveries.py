@@ -51,7 +51,10 @@ def load_delivered_files(wh: Warehouse, folder: str) -> DataFrame:
     rows that break a rule of their table are in the quarantine of the table.
     """
     configure(wh.spark)
-    delivered = DeliveredFiles(wh.spark, wh.overwrite("ds", "delivered_lines", delivered_lines(wh.spark, folder)))
+    # Sorted by file, so that each table reads the lines of its kind only, from few files however many were delivered.
+    order = ["file_name", "line_no"]
+    lines = delivered_lines(wh.spark, folder).repartitionByRange(*order).sortWithinPartitions(*order)
+    delivered = DeliveredFiles(wh.spark, wh.overwrite("ds", "delivered_lines", lines))
     wh.quarantine("delivered_lines", delivered.rejects())
     return load_all(wh, delivered)
 

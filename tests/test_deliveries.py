@@ -39,6 +39,7 @@ def test_load_delivered_files(spark, scratch):
     for _ in range(2):  # loading again empties the tables first
         log = deliveries.load_delivered_files(wh, folder)
     assert [r.action for r in log.collect()] == ["START"] + ["FINISH"] * 6
+    assert len(wh.read("ds", "delivered_lines").inputFiles()) == 1  # however many small files were delivered
     records = {}
     for r in deliveries.stored_records(wh).collect():
         records.setdefault(r.table_name, []).append(r.record)
