@@ -20,12 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.llm.bit_table import bit_table, present
 from ledgerline.llm.shared_tables import stored
 
 #: Documents of a language that a term must stand in.
 DOCUMENTS = 3
 #: Terms reported for a source.
 TERMS = 200
+#: Bits of the table that tells which texts may have copies.
+TABLE_BITS = 24
 
 _TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -45,12 +48,25 @@ def term_counts(texts: pa.Array) -> pa.Array:
 
 
 def distinct_texts(documents: DataFrame) -> DataFrame:
-    """Each different text of a ``lang``, with ``copies``: how many rows of each source hold it. Null reads as empty."""
+    """Each different text of a ``lang``, with ``copies``: how many rows of each source hold it. Null reads as empty.
+
+    A table of fixed size tells texts that may have copies. Only those are shuffled; all others stay where they are.
+    """
     rows = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    rows = rows.withColumn("place", F.xxhash64("lang", "text"))
+    table = bit_table(rows.groupBy("place").count().where("count > 1").select("place"), TABLE_BITS)
+
+    @F.arrow_udf(T.BooleanType())
+    def repeated(places: pa.Array) -> pa.Array:
+        return pa.array(present(table.value, places.to_numpy()))
+
+    rows = rows.withColumn("repeated", repeated("place"))
+    single = rows.where("NOT repeated").select("lang", "text", F.array(F.struct("source", F.expr("1L AS n"))).alias("copies"))
+    rows = rows.where("repeated").withColumn("digest", F.unhex(F.sha2("text", 256)))
     copies = (rows.groupBy("lang", "digest", "source").agg(F.count("*").alias("n"))
               .groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "n")).alias("copies")))
-    return rows.groupBy("lang", "digest").agg(F.first("text").alias("text")).join(copies, ["lang", "digest"])
+    texts = rows.groupBy("lang", "digest").agg(F.first("text").alias("text")).join(copies, ["lang", "digest"])
+    return single.union(texts.select("lang", "text", "copies"))
 
 
 def kept_terms(texts: DataFrame, documents: int = DOCUMENTS) -> DataFrame:

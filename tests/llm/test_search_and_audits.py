@@ -144,3 +144,13 @@ def test_audit(spark):
     con.register("documents", table.toPandas())
     assert set(con.sql(source_audit.AUDIT_SQL).fetchall()) == _audit(rows, 200)
     assert source_audit.audit_sources(table.limit(0)).count() == 0
+
+
+def test_only_texts_with_copies_are_shuffled(spark):
+    rows = spark.range(0, 40, 1, 4).selectExpr("'en' AS lang", "'a' AS source", "concat(spark_partition_id(), ' only ', id) AS text")
+    copies = spark.range(6).selectExpr("'en'", "if(id < 4, 'a', 'b')", "'many'")
+    found = source_audit.distinct_texts(rows.union(copies)).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.text: sorted(tuple(c) for c in r.copies) for r in found if r.text == "many"} == {"many": [("a", 4), ("b", 2)]}
+    single = [r for r in found if r.text != "many"]
+    assert len(single) == 40
+    assert all(r.text.startswith(f"{r.task} ") and r.copies == [("a", 1)] for r in single)
