@@ -3,9 +3,9 @@
 Pages of one host that lie next to each other by URL path share their frame:
 menus, notices, footers. The text lines of both are aligned by their longest
 common subsequence, and shared lines are deleted. Elements that say what they
-are help: lines in menus, forms, adverts or comments never belong to the text,
-and lines of an article element always do, as two pages may carry copies of an
-article. Sites also mark up teasers and reader comments as articles; those
+are correct this: lines in menus, forms, adverts or comments never belong to the
+text, and lines of an article element always do, as two pages may carry copies of
+an article. A headline that stands outside that element stays as well. Sites also mark up teasers and reader comments as articles; those
 inside a frame count only on a page that has no other text.
 """
 
@@ -130,16 +130,18 @@ def shared_lines(lines: list[str], other: list[str]) -> set[int]:
 
 
 def main_text(lines: list[tuple[str, int]], other: list[tuple[str, int]] | None) -> str:
-    """The lines of articles, or where there are none the lines outside frames that ``other`` doesn't share.
+    """The lines outside frames that ``other`` doesn't share, and all lines of articles.
 
-    A page with nothing outside frames gives the lines of articles inside them.
+    With nothing to compare, a page with an article gives only that. A page with
+    nothing outside frames gives the lines of articles inside them.
     """
     zones = {zone for _, zone in lines}
-    if ARTICLE in zones or OPEN not in zones:
-        wanted = ARTICLE if ARTICLE in zones else FRAMED_ARTICLE
-        return "\n".join(text for text, zone in lines if zone == wanted)
-    shared = shared_lines([text for text, _ in lines], [text for text, _ in other]) if other else set()
-    return "\n".join(text for k, (text, zone) in enumerate(lines) if zone == OPEN and k not in shared)
+    article = ARTICLE if ARTICLE in zones or OPEN in zones else FRAMED_ARTICLE
+    if other:
+        shared = shared_lines([text for text, _ in lines], [text for text, _ in other])
+    else:
+        shared = set(range(len(lines))) if ARTICLE in zones else set()
+    return "\n".join(text for k, (text, zone) in enumerate(lines) if zone == article or zone == OPEN and k not in shared)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -112,6 +112,14 @@ def test_articles_and_frames(page, text):
     assert page_text.main_text(page_text.page_lines(page), None) == text
 
 
+def test_pages_with_an_article_are_compared_too():
+    # Made-up pages: the headline stands before the article element, and both carry the same paragraph.
+    page = "<div>Our town paper</div><h1>{}</h1><article><p>From the agency</p><p>{}</p></article><div>All rights reserved</div>"
+    first, second = (page_text.page_lines(page.format(*x)) for x in (("Flood", "It rained."), ("Fair", "It shone.")))
+    assert page_text.main_text(first, second) == "Flood\nFrom the agency\nIt rained."
+    assert page_text.main_text(second, first) == "Fair\nFrom the agency\nIt shone."
+
+
 def test_longest_common_lines():
     assert page_text.shared_lines(list("abcbdab"), list("bdcaba")).__len__() == 4
     assert page_text.shared_lines([], ["a"]) == set()
