@@ -11,8 +11,9 @@ Cost decides how much of a bucket is compared. In buckets of up to three sets
 every pair is verified. In larger ones each set is compared with the one that
 shares most segments with others, often the text that copies were made from,
 and with its neighbour, which finds the groups of copies. Sets that may still
-have a similar one in another group leave out as many of their fullest buckets
-as they have segments to spare, and meet in the rest.
+have a similar one in another group are compared by their rarest shingles among
+those that several groups have: similar sets share one of them, and texts that
+only have a long passage in common don't.
 """
 
 from __future__ import annotations
@@ -43,8 +44,6 @@ CELLS = 128
 SIGNS = 3
 #: Partners of one set that are compared with it in the same task.
 PARTNERS = 500
-#: Buckets that a set could leave out in the last step but keeps, so that chance meetings in one bucket don't count.
-KEPT = 2
 #: Bits of the fixed-size table that tells tasks which documents take part in a comparison.
 TABLE_BITS = 24
 
@@ -168,35 +167,58 @@ def _packed(batches: Iterator[pa.RecordBatch], table: Broadcast) -> Iterator[pa.
                                          ["doc_id", "packed", "n_bytes"])
 
 
+def _unpacked_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """Row number and shingles of the rows (group, node, packed, n_bytes) whose text has the set ``node``."""
+    codec = pa.Codec("zstd")
+    nodes, sizes = batch.column(1).to_pylist(), batch.column(3).to_pylist()
+    first = 0
+    while first < len(nodes):
+        last, total = first, 0
+        while last < len(nodes) and (last == first or total + sizes[last] <= scan.SLICE_BYTES):
+            total += sizes[last]
+            last += 1
+        texts = pa.array([codec.decompress(batch.column(2)[k].as_buffer(), sizes[k], asbytes=True)
+                          for k in range(first, last)], pa.binary())
+        for k, shingles in enumerate(shingle_sets(texts), first):
+            if len(shingles) and set_id(shingles) == nodes[k]:  # not another text under the same doc_id
+                yield k, shingles
+        first = last
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The similar pairs of rows (hub, node, packed, n_bytes) in which each hub's own text comes before its partners'."""
-    codec = pa.Codec("zstd")
     hub, of_hub = None, np.zeros(0, np.uint64)
     for batch in batches:
-        hubs, nodes, sizes = (batch.column(k).to_pylist() for k in (0, 1, 3))
+        hubs, nodes = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         found = []
-        first = 0
-        while first < len(nodes):
-            last, total = first, 0
-            while last < len(nodes) and (last == first or total + sizes[last] <= scan.SLICE_BYTES):
-                total += sizes[last]
-                last += 1
-            texts = pa.array([codec.decompress(batch.column(2)[k].as_buffer(), sizes[k], asbytes=True)
-                              for k in range(first, last)], pa.binary())
-            for k, shingles in enumerate(shingle_sets(texts), first):
-                if not len(shingles) or set_id(shingles) != nodes[k]:  # another text under the same doc_id
-                    continue
-                if nodes[k] == hubs[k]:
-                    hub, of_hub = nodes[k], shingles
-                elif hubs[k] == hub:
-                    both = np.sort(np.concatenate((of_hub, shingles)))
-                    common = int((both[1:] == both[:-1]).sum())
-                    if 100 * common >= SIMILARITY * (len(both) - common):
-                        found.append((hub, nodes[k]))
-            first = last
+        for k, shingles in _unpacked_sets(batch):
+            if nodes[k] == hubs[k]:
+                hub, of_hub = nodes[k], shingles
+            elif hubs[k] == hub:
+                both = np.sort(np.concatenate((of_hub, shingles)))
+                common = int((both[1:] == both[:-1]).sum())
+                if 100 * common >= SIMILARITY * (len(both) - common):
+                    found.append((hub, nodes[k]))
         yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(shingle, node, component, size) for every shingle of the rows (component, node, packed, n_bytes)."""
+    for batch in batches:
+        for k, shingles in _unpacked_sets(batch):
+            own = [pa.repeat(x, len(shingles)) for x in (batch.column(1)[k], batch.column(0)[k], pa.scalar(len(shingles)))]
+            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), *own],
+                                             ["shingle", "node", "component", "size"])
+
+
+def _with_texts(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """The rows with the compressed text of their ``doc_id``; only texts that are needed are sent."""
+    table = bit_table(rows.select(F.xxhash64("doc_id")), TABLE_BITS)
+    texts = (documents.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id").alias("place"))
+             .mapInArrow(functools.partial(_packed, table=table), "doc_id long, packed binary, n_bytes int"))
+    return texts.join(rows, "doc_id")
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes whose sets are similar, found from the whole texts.
 
@@ -208,10 +230,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFr
     pairs = pairs.join(partners, "a").selectExpr("a AS hub", "b AS node", f"pmod(xxhash64(b), n div {PARTNERS} + 1) AS part")
     roles = stored(pairs.union(pairs.selectExpr("hub", "hub", "part").distinct())
                    .join(sets.select("node", "doc_id"), "node"), "roles")
-    table = bit_table(roles.select(F.xxhash64("doc_id")), TABLE_BITS)
-    texts = (documents.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id").alias("place"))
-             .mapInArrow(functools.partial(_packed, table=table), "doc_id long, packed binary, n_bytes int"))
-    found = (texts.join(roles, "doc_id").repartition("hub", "part")
+    found = (_with_texts(roles, documents).repartition("hub", "part")
              .sortWithinPartitions("hub", "part", F.expr("node <> hub"))
              .select("hub", "node", "packed", "n_bytes").mapInArrow(_similar, "a long, b long"))
     return stored(found.distinct(), "similar")
@@ -227,11 +246,29 @@ def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select(*pairs.columns))
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose ends are in different groups so far."""
-    of_a, of_b = groups.toDF("a", "group_a"), groups.toDF("b", "group_b")
-    return (pairs.join(of_a, "a", "left").join(of_b, "b", "left")
-            .where("coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b"))
+def _across(crowded: DataFrame, documents: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets (node, component, doc_id) that may be similar though their components differ.
+
+    Every set lists its shingles that several components have, the commonest
+    first. At the rarest shingle that two sets share, both lists are at least as
+    long as what they have in common, so a similar pair meets far down in both
+    lists. A shared passage makes up the head of a list only.
+    """
+    rows = (_with_texts(crowded, documents).select("component", "node", "packed", "n_bytes")
+            .mapInArrow(_shingle_rows, "shingle long, node long, component long, size long"))
+    several = rows.selectExpr("*", "count(*) OVER (PARTITION BY shingle) AS n",
+                              "min(component) OVER (PARTITION BY shingle) AS x",
+                              "max(component) OVER (PARTITION BY shingle) AS y").where("x < y")
+    # Equal rows, from a text that is stored twice under one doc_id, share a place.
+    listed = several.selectExpr("shingle", "node", "component", "size",
+                                "dense_rank() OVER (PARTITION BY node ORDER BY n DESC, shingle) AS place")
+    larger = stored(listed.where(f"100 * place >= {SIMILARITY} * size"), "rare")
+    smaller = (larger.where(f"{100 + SIMILARITY} * place >= {2 * SIMILARITY} * size")
+               .toDF("shingle", "b", "other", "size_b", "place_b"))
+    return (larger.withColumnRenamed("node", "a").join(smaller, "shingle")
+            .where("component <> other AND (size_b < size OR size_b = size AND b < a) AND "
+                   f"{100 + SIMILARITY} * least(place, place_b) >= {SIMILARITY} * (size + size_b)")
+            .select("a", "b").distinct())
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -264,30 +301,18 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     pairs = stored(_plausible(pairs, sets), "pairs")
     # The partner that shares most segments with a set joins most groups, and leaves few pairs to compare.
     links = _verified(pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")), documents, sets)
-    rest = stored(_apart(pairs, components(links)), "pairs")
-    links = links.union(_verified(rest, documents, sets))
     groups = components(links)
 
-    joined = (buckets.where("n > 3").select("signature", "node", "n").distinct().join(groups, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    mixed = joined.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    # Similar sets agree in more buckets than either has to spare. Each leaves out its fullest ones, in an order that
-    # is the same for all sets, so both keep the emptiest of the buckets they share.
-    crowded = (joined.join(mixed.select("signature"), "signature").join(sets.drop("cells", "doc_id"), "node")
-               .withColumn("odd", F.expr("signature & 1 = 1"))
-               .withColumn("spare", F.expr("if(odd, spare_odd, spare_even)"))
-               .withColumn("kept", F.least("spare", F.lit(KEPT)))
-               .withColumn("buckets", F.expr("count(*) OVER (PARTITION BY node, odd)"))
-               .withColumn("place", F.expr("row_number() OVER (PARTITION BY node, odd ORDER BY n DESC, signature)"))
-               .where("buckets > spare AND place > spare - kept")
-               .select("signature", "node", "component", "size", "kept"))
-    crowded = stored(crowded, "crowded")
-    other = crowded.toDF("signature", "b", "other", "size_b", "kept_b")
-    late = (crowded.withColumnRenamed("node", "a").join(other, "signature")
-            .where(f"a < b AND component <> other AND 100 * least(size, size_b) >= {SIMILARITY} * greatest(size, size_b)")
-            .groupBy("a", "b", F.expr("signature & 1").alias("odd"))
-            .agg(F.count("*").alias("shared"), F.first(F.least("kept", "kept_b")).alias("kept"))
-            .where("shared > kept").select("a", "b").distinct())
+    # Similar sets agree in more buckets than either has to spare.
+    crowded = (buckets.select("signature", "node").join(groups, "node", "left")
+               .withColumn("component", F.coalesce("component", "node"))
+               .selectExpr("*", "min(component) OVER (PARTITION BY signature) AS x",
+                           "max(component) OVER (PARTITION BY signature) AS y").where("x < y")
+               .groupBy("node", "component", F.expr("signature & 1 = 1").alias("odd"))
+               .agg(F.count_distinct("signature").alias("buckets"))
+               .join(sets.drop("cells"), "node").where("buckets > if(odd, spare_odd, spare_even)")
+               .select("node", "component", "doc_id").distinct())
+    late = _across(stored(crowded, "crowded"), documents)
     late = _verified(stored(_plausible(late, sets), "pairs"), documents, sets)
     if not late.isEmpty():
         groups = components(links.union(late))

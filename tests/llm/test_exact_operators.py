@@ -74,6 +74,20 @@ def test_similar_groups(documents):
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_shared_passage_leaves_few_pairs_to_compare(spark, monkeypatch):
+    """Made-up texts with one long passage in common and an ending of their own; two are near copies."""
+    rng = random.Random(3)
+    passage, *endings = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) for n in [165] + [50] * 60]
+    rows = [(k, f"{passage} {ending}") for k, ending in enumerate(endings)]
+    rows.append((100, rows[7][1].rsplit(" ", 3)[0]))
+    compared = []
+    plausible = set_join._plausible
+    monkeypatch.setattr(set_join, "_plausible", lambda pairs, sets: compared.append(pairs.count()) or plausible(pairs, sets))
+    got = {r.doc_id: r.component_id for r in set_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: k for k in range(60)} | {100: 7}
+    assert sum(compared) <= 10 * len(rows)
+
+
 def test_repeated_text(documents):
     seen, want = set(), {}
     for doc_id, text in by_id(documents):
