@@ -290,9 +290,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     buckets = stored(members.selectExpr("signature", "node", "count(*) OVER (PARTITION BY signature) AS n")
                      .where("n > 1"), "buckets")
     # A text that others were made from shares more segments with them than they do with each other.
-    known = buckets.groupBy("node").agg(F.sum("n").alias("weight"))
     order = "PARTITION BY signature ORDER BY weight DESC, node"
-    pairs = (buckets.join(known, "node")
+    pairs = (buckets.selectExpr("*", "sum(n) OVER (PARTITION BY node) AS weight")
              .selectExpr("signature", "node", "n", f"first(node) OVER ({order}) AS first", f"lag(node) OVER ({order}) AS previous")
              .where("node <> previous AND node <> first")
              .select(F.explode(F.array_distinct(F.array("first", "previous"))).alias("a"), F.col("node").alias("b"), "n")
@@ -308,8 +307,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
                .withColumn("component", F.coalesce("component", "node"))
                .selectExpr("*", "min(component) OVER (PARTITION BY signature) AS x",
                            "max(component) OVER (PARTITION BY signature) AS y").where("x < y")
-               .groupBy("node", "component", F.expr("signature & 1 = 1").alias("odd"))
-               .agg(F.count_distinct("signature").alias("buckets"))
+               .select("signature", "node", "component").distinct()
+               .groupBy("node", "component", F.expr("signature & 1 = 1").alias("odd")).agg(F.count("*").alias("buckets"))
                .join(sets.drop("cells"), "node").where("buckets > if(odd, spare_odd, spare_even)")
                .select("node", "component", "doc_id").distinct())
     late = _across(stored(crowded, "crowded"), documents)
